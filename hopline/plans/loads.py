@@ -21,9 +21,9 @@ from hopline.operators.quality import is_error
 from hopline.operators.snapshots import newest_date
 from hopline.plans import common
 from hopline.plans.sql_fragments import DATED_CTE, IS_ERROR, RECORD_COLUMNS
-from hopline.plans.stages import Layout, gold_stage, quality_stage, silver_stage
+from hopline.plans.stages import Layout, bronze_stage, gold_stage, quality_stage, silver_stage
 from hopline.presets import LANDED_SCHEMA, RECORD_FIELDS, SUMMARY_DIMENSIONS
-from hopline.sinks.tables import read_table, write_table
+from hopline.sinks.tables import read_landed, read_table, stored_schema, write_table
 
 LANDED_COLUMNS = LANDED_SCHEMA.fieldNames()
 
@@ -32,6 +32,19 @@ def _layout(spark: SparkSession, label: str) -> Layout:
     return Layout(session.new_workspace(spark, label))
 
 
+def bronze_ingest(spark: SparkSession, root: str, day: str = "2024-10-01") -> DataFrame:
+    """Land one day's fetch as JSON Lines under its date, quarantine the rest, and read the day back.
+
+    Landing the same day again replaces that day only, so the second landing here changes nothing.
+    """
+    layout = _layout(spark, "bronze")
+    responses = session.api_pages(spark, root)
+    bronze_stage(responses, layout, day)
+    bronze_stage(responses, layout, day)
+    back = read_landed(spark, layout.bronze, stored_schema(spark, layout.bronze), on=day)
+    return back.select("snapshot_date", "url", *RECORD_FIELDS)
+
+
 def silver_full_reload(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Rebuild the record table from every dated landed file, whatever it held before."""
     layout = _layout(spark, "silver-full-reload")

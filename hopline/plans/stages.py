@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopline.operators import feed as FD
+from hopline.session import checkpoint_root
 from hopline.operators import summary as S
 from hopline.operators.quality import PRESET_RULES, findings
 from hopline.presets import FLOOR_DATE, RECORD_FIELDS, RECORD_SCHEMA, SUMMARY_DIMENSIONS
@@ -153,13 +154,16 @@ def gold_stage(load: DataFrame, findings_table: DataFrame, gold_path: str, null_
                date_col: str = "snapshot_date") -> DataFrame | None:
     """Count the load's newest snapshot minus error ids and replace the summary table.
 
-    Returns the summary as computed, or None when the load is empty (the table is kept).
+    Returns the summary as computed, or None when the load is empty (the table is kept). The
+    summary (one row per group) is checkpointed to the checkpoint folder first: it is computed
+    once, and the returned frame does not depend on landed files a later run may replace.
     """
     if load.isEmpty():
         return None
+    checkpoint_root(load.sparkSession)
     bad = S.error_keys_from_findings(findings_table)
     newest = load.where(F.col(date_col) == load.select(F.max(date_col)).scalar())
-    summary = S.counts_after_exclusion(newest, bad, SUMMARY_DIMENSIONS, null_safe=null_safe)
+    summary = S.counts_after_exclusion(newest, bad, SUMMARY_DIMENSIONS, null_safe=null_safe).checkpoint()
     write_table(summary, gold_path, partition_by=GOLD_PARTITIONS, evolve_schema=True)
     return summary
 
