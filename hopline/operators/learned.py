@@ -100,9 +100,9 @@ def usual_shapes(rows: DataFrame, min_share: float = 0.01, min_rows: int = 3) ->
     shapes = rows.where(F.col("postal_code").isNotNull()).groupBy("country", postal_shape(F.col("postal_code")).alias("shape")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    totals = shapes.groupBy("country").agg(F.sum("rows").alias("total"))
-    joined = shapes.join(totals, shapes["country"].eqNullSafe(totals["country"])).select(
-        shapes["country"], "shape", "rows", "total"
+    totals = shapes.groupBy(F.col("country").alias("t_country")).agg(F.sum("rows").alias("total"))
+    joined = shapes.join(totals, shapes["country"].eqNullSafe(totals["t_country"])).select(
+        "country", "shape", "rows", "total"
     )
     return joined.where((F.col("rows") >= min_rows) & (F.col("rows") >= F.col("total") * min_share)).select(
         "country", "shape", (F.col("rows") / F.col("total")).alias("share")

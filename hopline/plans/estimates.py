@@ -67,11 +67,11 @@ def postal_format_model(spark: SparkSession, root: str) -> DataFrame:
     from the load (at least 1% of its codes). This replaces the single digits-only rule.
     """
     load = common.load(spark, root).where(F.col("postal_code").isNotNull())
-    usual = LR.usual_shapes(load)
+    usual = LR.usual_shapes(load).select(F.col("country").alias("u_country"), F.col("shape").alias("u_shape"))
     shaped = load.select("country", "postal_code", LR.postal_shape(F.col("postal_code")).alias("shape"))
     odd = shaped.join(
         usual,
-        shaped["country"].eqNullSafe(usual["country"]) & (shaped["shape"] == usual["shape"]),
+        shaped["country"].eqNullSafe(usual["u_country"]) & (shaped["shape"] == usual["u_shape"]),
         "left_anti",
     )
     return odd.groupBy("country", "postal_code", "shape").agg(F.count(F.lit(1)).alias("rows"))
