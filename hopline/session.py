@@ -35,6 +35,17 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/hopline/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The frame written as Parquet below the checkpoint root and read back.
+
+    Later steps read the table instead of computing the frame again, also after an executor is
+    lost, and adaptive execution sees its real size.
+    """
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table of a folder of Parquet tables (``<root>/<name>.parquet``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
