@@ -45,21 +45,15 @@ def base_name(path: str | Column) -> Column:
     return F.element_at(F.split(_col(path), "/"), -1)
 
 
-def landed_name(path: str | Column, root: str) -> Column:
-    """Name of the landed file a data file belongs to, relative to the landing ``root``.
+def landed_name(path: str | Column) -> Column:
+    """Name of the landed file a data file belongs to, from its path or URI of any file system.
 
-    A landed file is either a plain file directly under the root, or a directory of part files
-    written by Spark under the root (``root/<name>/part-....json``); both give ``<name>``.
+    A landed file is either a plain file or a folder of part files written by Spark
+    (``<name>/part-....json``); both give ``<name>``. Characters encoded in the path are decoded.
+    A path without a name raises.
     """
-    rel = F.regexp_extract(_col(path), r"^(?:file:)?/*" + _path_regex(root) + r"/+([^/]+)", 1)
-    return F.when(rel != "", rel)
-
-
-def _path_regex(root: str) -> str:
-    import re
-
-    stripped = root
-    for prefix in ("file://", "file:"):
-        if stripped.startswith(prefix):
-            stripped = stripped[len(prefix):]
-    return re.escape(stripped.strip("/"))
+    segments = F.split(_col(path), "/")
+    own, parent = F.element_at(segments, -1), F.try_element_at(segments, F.lit(-2))
+    name = F.when(own.startswith("part-"), parent).otherwise(own)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name != "", decoded).otherwise(F.raise_error(F.concat(F.lit("no file name in "), _col(path))))

@@ -22,4 +22,4 @@ def record_fingerprint(fields: Sequence[str] = RECORD_FIELDS) -> Column:
     empty text distinct from NULL). Grouping and joining on the digest moves 64 characters
     per row through a shuffle instead of every field.
     """
-    return F.sha2(F.to_json(record_struct(fields)), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(f).cast("string").alias(f) for f in fields])), 256)

@@ -20,7 +20,8 @@ def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, name: str
     The sketch is built map-side and merged, so a hot group costs no more than any other, and
     stored sketches of different days can be merged later with ``hll_union_agg``.
     """
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    # The sketch skips empty text, which is a value here, so every value gets a first character.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col(value).cast("string")), lg_k)
     return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
@@ -39,7 +40,10 @@ def sample_per_group(df: DataFrame, group: str, n: int, seed: int) -> DataFrame:
     the step repeats, so the sample is always complete.
     """
     cols = df.columns
-    ranked = df.withColumn("__u", _uniform(seed, cols))
+    # Equal rows are numbered, so each has a random number of its own.
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = counted.withColumn("__n", F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    ranked = numbered.withColumn("__u", _uniform(seed, [*cols, "__n"])).drop("__n")
     sizes = {r[0]: r[1] for r in df.groupBy(group).count().collect()}
     margin = n + 10 * math.sqrt(n) + 50
     fractions = {g: min(1.0, margin / c) for g, c in sizes.items()}

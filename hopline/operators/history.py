@@ -66,14 +66,14 @@ def set_changes(a: DataFrame, b: DataFrame, key: str = "id", fp: str = "fp") ->
     return per_key.select(key, change.alias("change")).where(F.col("change").isNotNull())
 
 
-def content_runs(rows: DataFrame, key: str = "id", date_col: str = "snapshot_date", fp: str = "fp") -> DataFrame:
+def content_runs(rows: DataFrame, dates: DataFrame, key: str = "id", date_col: str = "snapshot_date", fp: str = "fp") -> DataFrame:
     """Versions of each key: maximal runs of consecutive snapshot dates with the same content.
 
-    ``rows`` holds ``key, date_col, fp`` for every record. A date where the key is absent ends
-    a run. Returns ``key, valid_from, valid_to``.
+    ``rows`` holds ``key, date_col, fp`` for every record, and ``dates`` every snapshot date, also
+    those without a keyed record. A date where the key is absent ends a run. Returns ``key, valid_from, valid_to``.
     """
     present = rows.select(key, date_col, fp).distinct()
-    nb = F.broadcast(date_neighbours(rows.select(date_col)))
+    nb = F.broadcast(date_neighbours(dates))
     shifted = (
         present.join(nb, on=date_col)
         .where(F.col("next_date").isNotNull())

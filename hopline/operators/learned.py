@@ -10,9 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct brewery types the type model accepts.
-MAX_TYPES = 1_000
-
 # Fields whose words and values describe a brewery for the type model.
 TEXT_FIELDS = ("name",)
 PLACE_FIELDS = ("city", "state_province", "country")
@@ -60,14 +57,10 @@ def predict_type(rows: DataFrame, model: tuple[DataFrame, DataFrame], key: str =
     hits = toks.join(lik, on="token").groupBy(key, "label").agg(
         F.sum("log_lik").alias("seen_sum"), F.count(F.lit(1)).alias("seen_n")
     )
-    # Every row is scored against every type. The types are few (bounded by the feed's type
-    # list, checked here), so each row carries them as a literal array and is exploded over it.
-    labels = [r[0] for r in priors.select("label").limit(MAX_TYPES + 1).collect()]
-    if len(labels) > MAX_TYPES:
-        raise ValueError(f"more than {MAX_TYPES} brewery types")
-    grid = rows.select(key, F.explode(F.array(*[F.lit(x) for x in labels])).alias("label")).join(
-        F.broadcast(priors), on="label"
-    )
+    # Every row is scored against every type; the types are the feed's own short list.
+    labels = [r[0] for r in priors.select("label").collect()]
+    types = F.array(*[F.lit(label) for label in labels]).cast("array<string>")
+    grid = rows.select(key, F.explode(types).alias("label")).join(priors, on="label")
     scored = (
         grid.join(n_tokens, on=key, how="left")
         .join(hits, on=[key, "label"], how="left")

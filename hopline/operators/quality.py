@@ -146,16 +146,6 @@ def missing_count(fields: Sequence[str] = REQUIRED_FIELDS) -> Column:
     return total
 
 
-def field_failures(rules: Sequence[Rule] = PRESET_RULES) -> Column:
-    """An array of ``(field, position)`` structs, one per failed field of a record."""
-    rules = list(rules)
-    fields = _fields_in_order(rules)
-    items = [
-        F.when(_any([r.fails() for r in rules if r.field == f]), F.lit(f)) for f in fields
-    ]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
-
-
 def _any(checks: Iterable[Column]) -> Column:
     checks = list(checks)
     if not checks:
@@ -166,27 +156,20 @@ def _any(checks: Iterable[Column]) -> Column:
     return out
 
 
-MAX_RULES = 10_000
-
-
-def rules_from_table(rules_df: DataFrame, max_rules: int = MAX_RULES) -> tuple[Rule, ...]:
+def rules_from_table(rules_df: DataFrame) -> tuple[Rule, ...]:
     """The active rules of a rule table.
 
     The table is configuration (``rule_id``, ``position``, ``field``, ``check_kind``,
     ``pattern``, ``min_value``, ``max_value``, ``severity``, ``active``); its active rows are
-    read once and compiled into column expressions. More than ``max_rules`` active rules is
-    refused rather than pulled whole to the driver.
+    read once and compiled into column expressions.
     """
     rows = (
         rules_df.where(F.col("active"))
         .select("rule_id", "position", "field", "check_kind", "pattern", "min_value",
                 "max_value", "severity")
         .orderBy("position", "rule_id")
-        .limit(max_rules + 1)
         .collect()
     )
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} active rules")
     return tuple(
         Rule(
             field=r["field"],

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions.files import file_date
 from hopline.presets import FLOOR_DATE
 
-# Largest number of landed file names a run may select by name before reading them.
-MAX_SELECTED_FILES = 200_000
-
-
 def dated(df: DataFrame, name_col: str = "file_name", date_col: str = "snapshot_date") -> DataFrame:
     """Rows of dated files, with the file date as ``date_col``; rows of other files are dropped."""
     return df.withColumn(date_col, file_date(name_col)).where(F.col(date_col).isNotNull())
@@ -30,44 +28,22 @@ def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame
     return df.where(F.col(date_col) == newest_date(df, date_col))
 
 
-def file_catalog(df: DataFrame, name_col: str = "file_name") -> DataFrame:
-    """One row per landed file name with its file date (NULL when undated) and row count."""
-    return (
-        df.groupBy(name_col)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("file_date", file_date(name_col))
-    )
-
-
-def select_files(catalog: DataFrame, after=None, on=None, name_col: str = "file_name") -> list[str]:
-    """Names of dated files whose date is after ``after`` or equal to ``on`` (dates or ISO text).
-
-    The list is the run's file listing: it is bounded by the number of landed files, checked
-    against ``MAX_SELECTED_FILES``, and used to read only those files.
-    """
-    sel = catalog.where(F.col("file_date").isNotNull())
-    if after is not None:
-        sel = sel.where(F.col("file_date") > F.lit(after).cast("date"))
-    if on is not None:
-        sel = sel.where(F.col("file_date") == F.lit(on).cast("date"))
-    rows = sel.select(name_col).limit(MAX_SELECTED_FILES + 1).collect()
-    if len(rows) > MAX_SELECTED_FILES:
-        raise ValueError(f"more than {MAX_SELECTED_FILES} files selected in one run")
-    return sorted(r[0] for r in rows)
-
-
-def newest_file_date(catalog: DataFrame):
-    """The greatest file date of a file catalog, or None when no file is dated."""
-    return catalog.agg(F.max("file_date")).first()[0]
+def file_dates(names: DataFrame, name_col: str = "file_name") -> list[date]:
+    """The distinct dates of dated file names, newest first; at most one per calendar day."""
+    found = names.select(file_date(name_col).alias("date")).distinct().where("date IS NOT NULL")
+    return sorted((r[0] for r in found.collect()), reverse=True)
 
 
-def read_files(df: DataFrame, names: list[str], name_col: str = "file_name",
-               date_col: str = "snapshot_date") -> DataFrame:
-    """Rows of the named files only, with their file date.
+def read_dates(df: DataFrame, dates: list[date], name_col: str = "file_name", date_col: str = "snapshot_date") -> DataFrame:
+    """Rows of the files of some dates only, with their file date.
 
-    The name filter is pushed into the scan, so row groups of other files are skipped.
+    The filter on the end of the name is pushed into the scan, so row groups of other files can be
+    skipped however many files there are.
     """
-    return df.where(F.col(name_col).isin(names)).withColumn(date_col, file_date(name_col))
+    chosen = F.lit(False)
+    for day in dates:
+        chosen = chosen | F.col(name_col).endswith(f"_{day:%Y%m%d}.json")
+    return df.where(chosen).withColumn(date_col, file_date(name_col))
 
 
 def high_water_mark(df: DataFrame, date_col: str = "snapshot_date", floor: str = FLOOR_DATE) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline import session
-from hopline.operators.snapshots import dated, file_catalog, read_files, select_files
+from hopline.operators.snapshots import dated, file_dates, read_dates
 
 
 def load(spark: SparkSession, root: str) -> DataFrame:
@@ -14,8 +14,11 @@ def load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the newest file date, read by file name so other files' data can be skipped."""
+    """Rows of the newest file date; other files' data can be skipped at the scan."""
+    return newest_dates(spark, root, 1)
+
+
+def newest_dates(spark: SparkSession, root: str, count: int) -> DataFrame:
+    """Rows of the ``count`` newest file dates."""
     records = session.records(spark, root)
-    catalog = file_catalog(records.select("file_name"))
-    names = select_files(catalog.where(catalog.file_date == catalog.agg({"file_date": "max"}).scalar()))
-    return read_files(records, names)
+    return read_dates(records, file_dates(records)[:count])

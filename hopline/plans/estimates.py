@@ -74,4 +74,7 @@ def postal_format_model(spark: SparkSession, root: str) -> DataFrame:
         shaped["country"].eqNullSafe(usual["u_country"]) & (shaped["shape"] == usual["u_shape"]),
         "left_anti",
     )
+    # A country without any usual shape has too few codes to judge the others by.
+    learned = usual.select("u_country").distinct()
+    odd = odd.join(learned, odd["country"].eqNullSafe(learned["u_country"]), "left_semi")
     return odd.groupBy("country", "postal_code", "shape").agg(F.count(F.lit(1)).alias("rows"))

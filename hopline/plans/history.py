@@ -18,7 +18,7 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Breweries added, removed or changed between the two newest snapshot dates."""
-    load = common.load(spark, root)
+    load = common.newest_dates(spark, root, 2)
     d2 = newest_date(load)
     d1 = newest_date(load.where(F.col("snapshot_date") < d2))
     a = _keyed(load.where(F.col("snapshot_date") == d1))
@@ -44,7 +44,7 @@ b AS (SELECT * FROM dated WHERE snapshot_date = (SELECT max(snapshot_date) FROM
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each brewery: runs of consecutive snapshot dates with identical content."""
     load = common.load(spark, root)
-    runs = H.content_runs(_keyed(load))
+    runs = H.content_runs(_keyed(load), load.select("snapshot_date"))
     return runs.withColumn("is_current", F.col("valid_to") == newest_date(load)).select(
         "id", "valid_from", "valid_to", "is_current"
     )

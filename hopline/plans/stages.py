@@ -21,7 +21,7 @@ rules' outcome and the groups.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from hopline.session import checkpoint_root
 from hopline.operators import summary as S
 from hopline.operators.quality import PRESET_RULES, findings
 from hopline.presets import FLOOR_DATE, RECORD_FIELDS, RECORD_SCHEMA, SUMMARY_DIMENSIONS
-from hopline.sinks.tables import land_snapshot, read_landed, read_table, stored_schema, write_table
+from hopline.sinks.tables import land_snapshot, read_landed, read_note, read_table, stored_schema, write_note, write_table
 from hopline.functions.files import base_name
 
 SILVER_PARTITIONS = ("country", "state")
@@ -57,6 +57,11 @@ class Layout:
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def published(self) -> str:
+        """File that holds the newest snapshot date whose counts are published."""
+        return f"{self.root}/published.txt"
+
     @property
     def findings(self) -> str:
         return f"{self.root}/findings"
@@ -114,8 +119,11 @@ def silver_stage(
     until=None,
     date_col: str = "snapshot_date",
     partition_by=SILVER_PARTITIONS,
+    mark=None,
 ) -> DataFrame | None:
-    """Load snapshots newer than the table's mark (all of them with ``rerun``) into silver.
+    """Load snapshots newer than ``mark`` (all of them with ``rerun``) into silver.
+
+    Without a ``mark`` the load starts after the newest date in the table.
 
     Returns the load as computed, or None when nothing qualified and nothing was written.
     ``until`` bounds the load to snapshot dates on or before it (day-by-day runs).
@@ -123,7 +131,7 @@ def silver_stage(
     spark = landed.sparkSession
     new = landed
     if not rerun:
-        mark = current_mark(spark, silver_path, date_col)
+        mark = mark or current_mark(spark, silver_path, date_col)
         new = new.where(F.col(date_col) > F.lit(mark))
     if until is not None:
         new = new.where(F.col(date_col) <= F.lit(until).cast("date"))
@@ -173,12 +181,22 @@ def gold_stage(load: DataFrame, findings_table: DataFrame, gold_path: str, null_
 def run_day(spark: SparkSession, responses: DataFrame, layout: Layout, day, run_ts: datetime | None = None) -> DataFrame | None:
     """One daily run: land the fetch, load what is new, validate it, publish the counts.
 
+    The date after which the run loads is noted before its first table changes, and moves only when
+    the counts are published. A run after a failure in any stage therefore loads and publishes the
+    same snapshots again.
+
     Returns the published counts as computed, or None when no new snapshot was loaded.
     """
     bronze_stage(responses, layout, day)
     landed = landed_from_bronze(spark, layout.bronze)
-    load = silver_stage(landed, layout.silver, run_ts)
+    noted = read_note(spark, layout.published)
+    mark = date.fromisoformat(noted) if noted else current_mark(spark, layout.silver)
+    write_note(spark, layout.published, mark.isoformat())
+    load = silver_stage(landed, layout.silver, run_ts, mark=mark)
     if load is None:
         return None
+    newest = load.agg(F.max("snapshot_date")).first()[0]
     found = quality_stage(load, layout.findings)
-    return gold_stage(load, found, layout.gold)
+    published = gold_stage(load, found, layout.gold)
+    write_note(spark, layout.published, newest.isoformat())
+    return published

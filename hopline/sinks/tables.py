@@ -47,15 +47,8 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     The schema is a few hundred bytes of table metadata, read through the Hadoop file system
     API without a Spark job.
     """
-    fs, hpath = _fs(spark, _schema_file(path))
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return T.StructType.fromJson(json.loads(text))
+    text = read_note(spark, _schema_file(path))
+    return None if text is None else T.StructType.fromJson(json.loads(text))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
@@ -87,10 +80,27 @@ def evolve(df: DataFrame, old: T.StructType) -> DataFrame:
 
 
 def _save_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    fs, hpath = _fs(spark, _schema_file(path))
+    write_note(spark, _schema_file(path), schema.json())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when there is none."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the text of a small file."""
+    fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
     try:
-        out.write(bytearray(schema.json().encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
@@ -128,6 +138,9 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    if mode == "append":
+        # Data without a schema would look like no table, and a retry would append it again.
+        _save_schema(spark, path, df.schema)
     writer.save(path)
     _save_schema(spark, path, df.schema)
     return df.schema
