@@ -109,7 +109,7 @@ class BytePairCodec:
         """The bytes that ids stand for."""
         self._load("ids", token=ids, pos=range(len(ids)))
         sql = "SELECT string_agg(hex(piece), '' ORDER BY pos) FROM ids JOIN vocabulary USING (token)"
-        return bytes.fromhex(self._db.execute(sql).fetchone()[0] or "")
+        return bytes.fromhex(self._db.execute(sql).fetchall()[0][0] or "")
 
 
 @lru_cache(maxsize=1)

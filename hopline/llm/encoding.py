@@ -19,7 +19,7 @@ _WORD = re.compile(
 )
 _BORDER = re.compile(f"(?<=[^{WHITE_SPACE}]) (?=[^{WHITE_SPACE}])")
 PART = 1 << 20
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 
 
