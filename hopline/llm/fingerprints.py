@@ -61,10 +61,13 @@ def in_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
     Columns: ``range``, ``guest``, ``doc_id`` and ``text``. Within a range, ordered by ``guest`` and
     ``doc_id``, each own row is followed by the next document of the whole table; the last document
-    is followed by the first. A later window or grouping by ``range`` moves each text once.
+    is followed by the first. The result is partitioned by ``range``, so a later window or grouping
+    by it does not move the texts again. Documents without an id are left out.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    wanted = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each text becomes many rows, so tasks get a quarter of the usual share, from about four ranges.
+    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = 4 * tasks
     shares = [k / wanted for k in range(1, wanted)]
     bounds = sorted(set(rows.agg(F.percentile_approx("doc_id", shares, 100 * wanted)).first()[0] or []))
     step = math.isqrt(len(bounds)) + 1
@@ -81,4 +84,4 @@ def in_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     visits = F.broadcast(docs.sparkSession.createDataFrame(before, "doc_id long, visited int"))  # one row per range
     places = F.array(F.struct("range", F.lit(False).alias("guest")), F.struct(F.col("visited").alias("range"), F.lit(True).alias("guest")))
     placed = ranged.join(visits, "doc_id", "left").select("doc_id", "text", F.explode(places).alias("at"))
-    return placed.select("at.range", "at.guest", "doc_id", "text").where("range IS NOT NULL")
+    return placed.select("at.range", "at.guest", "doc_id", "text").where("range IS NOT NULL").repartition(tasks, "range")
