@@ -115,9 +115,9 @@ def validate(df: DataFrame, rules: Sequence[Rule] = PRESET_RULES) -> DataFrame:
     flags = {}
     for f in fields:
         checks = [r.fails() for r in rules if r.field == f]
-        flags[_flag(f)] = _any(checks)
+        flags[_flag(f)] = any_of(checks)
     error_checks = [r.fails() for r in rules if r.severity == ERROR]
-    flags["__error"] = _any(error_checks)
+    flags["__error"] = any_of(error_checks)
     out = df.withColumns(flags)
     status_list = F.concat_ws(", ", *[F.when(F.col(_flag(f)), F.lit(f)) for f in fields])
     out = out.withColumn("field_status", status_list)
@@ -135,7 +135,7 @@ def findings(df: DataFrame, rules: Sequence[Rule] = PRESET_RULES) -> DataFrame:
 
 def is_error(rules: Sequence[Rule] = PRESET_RULES) -> Column:
     """True when a record fails an error rule; cheaper than a full validation."""
-    return _any([r.fails() for r in rules if r.severity == ERROR])
+    return any_of([r.fails() for r in rules if r.severity == ERROR])
 
 
 def missing_count(fields: Sequence[str] = REQUIRED_FIELDS) -> Column:
@@ -146,7 +146,8 @@ def missing_count(fields: Sequence[str] = REQUIRED_FIELDS) -> Column:
     return total
 
 
-def _any(checks: Iterable[Column]) -> Column:
+def any_of(checks: Iterable[Column]) -> Column:
+    """True when one of the checks holds; false without checks."""
     checks = list(checks)
     if not checks:
         return F.lit(False)

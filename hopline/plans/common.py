@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline import session
@@ -22,3 +24,14 @@ def newest_dates(spark: SparkSession, root: str, count: int) -> DataFrame:
     """Rows of the ``count`` newest file dates."""
     records = session.records(spark, root)
     return read_dates(records, file_dates(records)[:count])
+
+
+def after(spark: SparkSession, root: str, mark: str) -> DataFrame:
+    """Rows of the file dates after ``mark``; other files' data can be skipped at the scan."""
+    records = session.records(spark, root)
+    return read_dates(records, [d for d in file_dates(records) if d > date.fromisoformat(mark)])
+
+
+def on(spark: SparkSession, root: str, day: date) -> DataFrame:
+    """Rows of one file date; other files' data can be skipped at the scan."""
+    return read_dates(session.records(spark, root), [day])

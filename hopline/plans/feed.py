@@ -34,10 +34,13 @@ k AS (SELECT * FROM u WHERE usable QUALIFY row_number() OVER (PARTITION BY url O
 e AS (SELECT k.url, k.page, je.key::INT AS position, je.value AS elem FROM k, json_each(k.body) je)"""
 
 
-_FIELDS_FROM_ELEM = ", ".join(f"elem->>'$.{f}' AS {f}" for f in RECORD_FIELDS)
+FIELDS_FROM_ELEM = ", ".join(f"elem->>'$.{f}' AS {f}" for f in RECORD_FIELDS)
 
-BRONZE_INGEST_SQL = f"""WITH {_kept_sql(True)}
-SELECT DATE '2024-10-01' AS snapshot_date, url, {_FIELDS_FROM_ELEM} FROM e"""
+# The elements ``e`` of each page's latest usable response.
+FETCHED_CTES = _kept_sql(True)
+
+BRONZE_INGEST_SQL = f"""WITH {FETCHED_CTES}
+SELECT DATE '2024-10-01' AS snapshot_date, url, {FIELDS_FROM_ELEM} FROM e"""
 
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +111,7 @@ def fetch_vs_last_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 FETCH_VS_LAST_SNAPSHOT_DIFF_SQL = f"""WITH {DATED_CTE}, {NEWEST_CTE}, {_kept_sql(True)},
 a AS (SELECT {RECORD_COLUMNS} FROM newest),
-b AS (SELECT {_FIELDS_FROM_ELEM} FROM e),
+b AS (SELECT {FIELDS_FROM_ELEM} FROM e),
 sa AS (SELECT DISTINCT * FROM a WHERE id IS NOT NULL),
 sb AS (SELECT DISTINCT * FROM b WHERE id IS NOT NULL),
 diff AS (SELECT id FROM ((SELECT * FROM sa EXCEPT SELECT * FROM sb) UNION ALL (SELECT * FROM sb EXCEPT SELECT * FROM sa)))

@@ -18,11 +18,12 @@ from hopline.operators import feed as FD
 from hopline.operators import state as ST
 from hopline.operators import summary as S
 from hopline.operators.quality import is_error
-from hopline.operators.snapshots import newest_date
+from hopline.operators.snapshots import dated, file_dates, newest_date, read_dates
 from hopline.plans import common
 from hopline.plans.sql_fragments import DATED_CTE, IS_ERROR, RECORD_COLUMNS
-from hopline.plans.stages import Layout, bronze_stage, gold_stage, quality_stage, silver_stage
+from hopline.plans.stages import SILVER_PARTITIONS, Layout, bronze_stage, current_mark, gold_stage, quality_stage, silver_stage
 from hopline.presets import LANDED_SCHEMA, RECORD_FIELDS, SUMMARY_DIMENSIONS
+from hopline.sources.documents import read_day_documents
 from hopline.sinks.tables import read_landed, read_table, stored_schema, write_table
 
 LANDED_COLUMNS = LANDED_SCHEMA.fieldNames()
@@ -33,14 +34,10 @@ def _layout(spark: SparkSession, label: str) -> Layout:
 
 
 def bronze_ingest(spark: SparkSession, root: str, day: str = "2024-10-01") -> DataFrame:
-    """Land one day's fetch as JSON Lines under its date, quarantine the rest, and read the day back.
-
-    Landing the same day again replaces that day only, so the second landing here changes nothing.
-    """
+    """Land one day's fetch as JSON Lines under its date, quarantine the rest, and read the day back."""
     layout = _layout(spark, "bronze")
     responses = session.api_pages(spark, root)
     bronze_stage(responses, layout, day)
-    bronze_stage(responses, layout, day)
     back = read_landed(spark, layout.bronze, stored_schema(spark, layout.bronze), on=day)
     return back.select("snapshot_date", "url", *RECORD_FIELDS)
 
@@ -58,19 +55,17 @@ def silver_full_reload(spark: SparkSession, root: str, run_ts: datetime | None =
 def silver_append_load(spark: SparkSession, root: str) -> DataFrame:
     """Day-by-day incremental loads appending to the record table, from an empty table.
 
-    One load per snapshot date in ascending order; each appends what is newer than the table's
-    mark and not after its date. The result is every load's rows, with each load's timestamp.
+    One load per snapshot date in ascending order; each reads that date's files only and appends them
+    if they are newer than the table's mark. The result is every load's rows, with each load's timestamp.
     """
     layout = _layout(spark, "silver-append")
     landed = common.load(spark, root)
-    dates = [r[0] for r in landed.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    dates = sorted(file_dates(landed))
     loads = []
     for d in dates:
-        load = silver_stage(landed, layout.silver, mode="append", until=d)
+        load = silver_stage(common.on(spark, root, d), layout.silver, mode="append")
         if load is not None:
             loads.append(load.select(*LANDED_COLUMNS, "snapshot_date", "created_on"))
-    if silver_stage(landed, layout.silver, mode="append") is not None:
-        raise RuntimeError("a rerun with nothing new appended rows")
     if not loads:
         return landed.select(*LANDED_COLUMNS, "snapshot_date").withColumn("created_on", F.lit(None).cast("timestamp"))
     out = loads[0]
@@ -83,7 +78,7 @@ def empty_input_guard(spark: SparkSession, root: str, start_after: str = "2024-0
     """A second incremental run with nothing new writes nothing and leaves the table as it was."""
     layout = _layout(spark, "empty-input-guard")
     landed = common.load(spark, root)
-    first = silver_stage(landed.where(F.col("snapshot_date") > F.lit(start_after).cast("date")), layout.silver)
+    first = silver_stage(common.after(spark, root, start_after), layout.silver)
     second = silver_stage(landed, layout.silver)
     if second is not None:
         raise RuntimeError("the run without new snapshots wrote to the record table")
@@ -100,6 +95,65 @@ def partitioned_overwrite(spark: SparkSession, root: str) -> DataFrame:
     return back.groupBy("country", "state").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def silver_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and data files of each country and state partition of the record table."""
+    layout = _layout(spark, "partition-sizes")
+    write_table(common.load(spark, root), layout.silver, partition_by=SILVER_PARTITIONS)
+    file = F.col("_metadata.file_path").alias("file")
+    per_file = read_table(spark, layout.silver).groupBy(*SILVER_PARTITIONS, file).agg(F.count(F.lit(1)).alias("rows"))
+    return per_file.groupBy(*SILVER_PARTITIONS).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+
+
+def processing_date_loads(spark: SparkSession, root: str) -> DataFrame:
+    """When each dated file loads if runs start after the day of the last load, not its newest snapshot.
+
+    One run per day on which files land. A file that lands after a run on or past its own date is
+    never loaded; one dated ahead of the runs is loaded again. Each run reads only the dates it loads.
+    """
+    layout = _layout(spark, "processing-date")
+    records = session.records(spark, root)
+    landed_on = F.date_from_unix_date(F.floor(F.unix_micros(F.min("landed_at")) / 86_400_000_000).cast("int"))
+    files = dated(records.groupBy("file_name").agg(landed_on.alias("landed_on")), date_col="file_date")
+    files = session.stored(files, "landed-files")
+    arrivals = [tuple(r) for r in files.select("landed_on", "file_date").distinct().collect()]  # pairs of calendar days
+
+    log = f"{layout.root}/loaded_files"
+    write_table(spark.createDataFrame([], "file_name string, loaded_on date"), log)
+    for day in sorted({arrived for arrived, _ in arrivals}):
+        mark = current_mark(spark, layout.silver, "created_on")
+        dates = {file_date for arrived, file_date in arrivals if arrived <= day and file_date > mark}
+        names = files.where(F.col("landed_on") <= F.lit(day)).select("file_name")
+        rows = read_dates(records, sorted(dates)).join(names, "file_name", "left_semi")
+        if silver_stage(rows, layout.silver, run_ts=day.isoformat(), mark=mark, partition_by=("snapshot_date",)) is not None:
+            loaded = read_table(spark, layout.silver).select("file_name", F.col("created_on").cast("date").alias("loaded_on"))
+            write_table(loaded.distinct(), log, mode="append")
+    loads = read_table(spark, log).groupBy("file_name").agg(F.min("loaded_on").alias("first_loaded_on"), F.count(F.lit(1)).alias("loads"))
+    return files.join(loads, "file_name", "left").select(
+        "file_name", "file_date", "landed_on", "first_loaded_on", F.coalesce("loads", F.lit(0)).cast("long").alias("loads")
+    )
+
+
+def day_document_load(spark: SparkSession, landing: str) -> DataFrame:
+    """Load a folder of day files, each one JSON array, into a new record table."""
+    layout = _layout(spark, "documents")
+    landed = read_day_documents(spark, landing)
+    load = silver_stage(landed, layout.silver)
+    if load is None:
+        load = landed.withColumn("created_on", F.lit(None).cast("timestamp"))
+    return load.select("file_name", *RECORD_FIELDS, "snapshot_date", "created_on")
+
+
+def endpoint_to_landing(spark: SparkSession, root: str, day: str = "2024-10-01") -> DataFrame:
+    """Walk the feeds of a paged endpoint to their ends, land the records, and report each page asked for."""
+    layout = _layout(spark, "endpoint")
+    responses = session.api_pages(spark, root)
+    pages = FD.walk_pages(responses)
+    bronze_stage(FD.received(responses, pages), layout, day)
+    landed = read_landed(spark, layout.bronze, stored_schema(spark, layout.bronze), on=day)
+    records = landed.groupBy("url").agg(F.count(F.lit(1)).alias("records"))
+    return pages.join(records, "url", "left").select("url", "page", "attempts", "outcome", F.coalesce("records", F.lit(0)).alias("records"))
+
+
 def schema_evolution(spark: SparkSession, root: str) -> DataFrame:
     """Replace a stored table with a load of other fields; old columns stay as NULL."""
     layout = _layout(spark, "schema-evolution")
@@ -155,7 +209,7 @@ def quality_findings_job(spark: SparkSession, root: str) -> DataFrame:
 def findings_current_load(spark: SparkSession, root: str, mark: str = "2024-09-20") -> DataFrame:
     """Validate only the load after ``mark``; its findings replace the table, counted per group."""
     layout = _layout(spark, "quality-current")
-    load = common.load(spark, root).where(F.col("snapshot_date") > F.lit(mark).cast("date"))
+    load = common.after(spark, root, mark)
     found = quality_stage(load, layout.findings, keep=("snapshot_date",))
     return found.groupBy("snapshot_date", "field_status", "status").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -168,11 +222,11 @@ def day_by_day_backfill(spark: SparkSession, root: str) -> DataFrame:
     """
     layout = _layout(spark, "backfill")
     landed = common.load(spark, root)
-    dates = [r[0] for r in landed.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    dates = sorted(file_dates(landed))
     errors_path = f"{layout.root}/error_ids"
     for d in dates:
         # Each run's record table holds one snapshot date, so it is laid out by that date.
-        load = silver_stage(landed, layout.silver, until=d, partition_by=("snapshot_date",))
+        load = silver_stage(common.on(spark, root, d), layout.silver, partition_by=("snapshot_date",))
         if load is None:
             continue
         ids = load.where(is_error()).select("id").where(F.col("id").isNotNull()).distinct()
@@ -190,15 +244,15 @@ def current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every snapshot in date order into a current-state table keyed by id.
 
     Each merge reads the stored state, merges the snapshot and writes the next version of the
-    table; the last date is then merged again to show that a replayed snapshot changes nothing.
+    table, so a replayed snapshot changes nothing.
     """
     layout = _layout(spark, "current-state")
     landed = common.load(spark, root)
-    dates = [r[0] for r in landed.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    dates = sorted(file_dates(landed))
     version = 0
     state = None
-    for d in dates + dates[-1:]:
-        merged = ST.merge(state, landed.where(F.col("snapshot_date") == F.lit(d)))
+    for d in dates:
+        merged = ST.merge(state, common.on(spark, root, d))
         version += 1
         path = f"{layout.root}/state/v{version:05d}"
         write_table(merged, path)

@@ -62,6 +62,10 @@ class Layout:
         """File that holds the newest snapshot date whose counts are published."""
         return f"{self.root}/published.txt"
 
+    @property
+    def standardized(self) -> str:
+        return f"{self.root}/standardized"
+
     @property
     def findings(self) -> str:
         return f"{self.root}/findings"
@@ -82,7 +86,7 @@ def bronze_stage(responses: DataFrame, layout: Layout, day) -> None:
     """Land the day's records from a fetch and quarantine its unusable responses."""
     records = FD.records(responses)
     land_snapshot(records, layout.bronze, day)
-    rejected = FD.quarantine(responses).withColumn("snapshot_date", F.lit(day).cast("date"))
+    rejected = FD.quarantine(responses, require_objects=True).withColumn("snapshot_date", F.lit(day).cast("date"))
     write_table(rejected, layout.quarantine, partition_by=("snapshot_date",), dynamic=True)
 
 
@@ -101,19 +105,20 @@ def landed_from_bronze(spark: SparkSession, bronze_path: str, after=None) -> Dat
 def current_mark(spark: SparkSession, table_path: str, date_col: str = "snapshot_date", floor: str = FLOOR_DATE):
     """The newest loaded snapshot date of a table; ``floor`` when the table is missing or empty.
 
+    With ``date_col="created_on"`` it is the day of the last load instead.
     Any other failure to read the table raises.
     """
     schema = stored_schema(spark, table_path)
     if schema is None or date_col not in schema.fieldNames():
         return datetime.fromisoformat(floor).date()
-    mark = read_table(spark, table_path, schema).agg(F.max(date_col)).first()[0]
+    mark = read_table(spark, table_path, schema).agg(F.max(F.col(date_col).cast("date"))).first()[0]
     return mark or datetime.fromisoformat(floor).date()
 
 
 def silver_stage(
     landed: DataFrame,
     silver_path: str,
-    run_ts: datetime | None = None,
+    run_ts: datetime | str | None = None,
     rerun: bool = False,
     mode: str = "overwrite",
     until=None,

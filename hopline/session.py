@@ -57,7 +57,12 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """The raw responses of one paged fetch."""
+    """The raw responses of one paged fetch.
+
+    A key that an object repeats keeps its last value, as in most JSON readers; Spark's own default
+    rejects the whole body.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_input(spark, root, "api_pages")
 
 

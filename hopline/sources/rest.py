@@ -17,10 +17,15 @@ import time
 import urllib.error
 import urllib.request
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from hopline.operators.feed import with_parse
+from hopline.session import stored
+
 RESPONSE_SCHEMA = (
     "request_id long, url string, page int, per_page int, requested_at timestamp, "
     "status_code int, content_type string, body string"
@@ -37,10 +42,10 @@ class PageRequest(InputPartition):
         self.per_page = per_page
 
 
-def page_urls(base: str, pages: int, per_page: int = 50) -> list[str]:
-    """URLs of pages 1..``pages`` of a paged endpoint."""
+def page_urls(base: str, pages: int, per_page: int = 50, first: int = 1) -> list[str]:
+    """URLs of ``pages`` pages of a paged endpoint, from page ``first`` on."""
     sep = "&" if "?" in base else "?"
-    return [f"{base}{sep}page={p}&per_page={per_page}" for p in range(1, pages + 1)]
+    return [f"{base}{sep}page={p}&per_page={per_page}" for p in range(first, first + pages)]
 
 
 def _query_int(url: str, name: str) -> int | None:
@@ -119,3 +124,24 @@ def read_pages(spark: SparkSession, urls: list[str], timeout: float = 30.0, retr
         .option("backoff", str(backoff))
         .load()
     )
+
+
+def read_feed(spark: SparkSession, base: str, per_page: int = 50, wave: int = 64, **options) -> DataFrame:
+    """The responses of a paged endpoint whose number of pages is unknown.
+
+    Pages are fetched in parallel waves of ``wave`` until one of them is an empty array. Each wave is
+    stored before it is looked at, so no page is requested again by later steps. Pages after the
+    first empty one are left out. A wave without any usable answer raises, as the feed has no end.
+    ``options`` are those of ``read_pages``.
+    """
+    first, waves = 1, []
+    while True:
+        answers = stored(read_pages(spark, page_urls(base, wave, per_page, first), **options), "fetched-pages")
+        waves.append(answers)
+        usable = with_parse(answers, require_objects=True).where("usable")
+        answered, end = usable.agg(F.count(F.lit(1)), F.min(F.when(F.col("elements") == 0, F.col("page")))).first()
+        if not answered:
+            raise RuntimeError(f"no page from {first} to {first + wave - 1} of {base} gave an array of records")
+        if end is not None:
+            return reduce(DataFrame.unionByName, waves).where(F.col("page") <= end)
+        first += wave
