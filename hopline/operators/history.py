@@ -1,8 +1,9 @@
 """Operators over the sequence of snapshots: what changed, since when, and for how long.
 
 A brewery's *content* on a date is the set of its distinct records that day (all record
-fields, exact text, NULL equal to NULL). Sets are compared exactly without collecting them:
-each distinct record is reduced to a fingerprint, rows are grouped per ``(key, fingerprint)``
+fields, exact text, NULL equal to NULL). Sets are compared without collecting them: each distinct
+record is reduced to a fingerprint, and a set to a digest of its fingerprints. Where one side may
+lack a record, rows are grouped per ``(key, fingerprint)``
 with one flag per side, and two sets are equal when both sides hold every fingerprint. A key
 with many records (a chain sharing one id) is thus spread over many groups, and the per-key
 step is a map-side-combined sum.
@@ -13,7 +14,7 @@ bounded by the calendar; it is joined by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopline.functions.records import record_fingerprint
@@ -24,6 +25,15 @@ def with_fingerprint(df: DataFrame, name: str = "fp") -> DataFrame:
     return df.withColumn(name, record_fingerprint())
 
 
+def set_digest(fp: str = "fp") -> Column:
+    """An aggregate that is equal for equal sets of distinct fingerprints, whatever their order.
+
+    It has a fixed size (the number of members and 128 bits), so a key with many records needs no
+    more memory than any other.
+    """
+    return F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64(fp)), F.bit_xor(F.xxhash64(F.lit("second"), fp)))
+
+
 def date_neighbours(dates: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """Each distinct date with the next and previous distinct date (NULL at the ends).
 
@@ -72,28 +82,12 @@ def content_runs(rows: DataFrame, dates: DataFrame, key: str = "id", date_col: s
     ``rows`` holds ``key, date_col, fp`` for every record, and ``dates`` every snapshot date, also
     those without a keyed record. A date where the key is absent ends a run. Returns ``key, valid_from, valid_to``.
     """
-    present = rows.select(key, date_col, fp).distinct()
-    nb = F.broadcast(date_neighbours(dates))
-    shifted = (
-        present.join(nb, on=date_col)
-        .where(F.col("next_date").isNotNull())
-        .select(key, F.col("next_date").alias(date_col), fp)
-    )
-    sides = present.withColumn("side", F.lit(1)).unionByName(shifted.withColumn("side", F.lit(2)))
-    per_fp = sides.groupBy(key, date_col, fp).agg(
-        F.max(F.col("side") == 1).cast("int").alias("cur"),
-        F.max(F.col("side") == 2).cast("int").alias("prev"),
-    )
-    per_day = per_fp.groupBy(key, date_col).agg(
-        F.sum("cur").alias("n_cur"),
-        F.sum("prev").alias("n_prev"),
-        F.sum(F.col("cur") * F.col("prev")).alias("n_both"),
-    ).where(F.col("n_cur") > 0)
-    same = (F.col("n_prev") == F.col("n_cur")) & (F.col("n_both") == F.col("n_cur"))
-    starts = per_day.withColumn("start", F.when(same, 0).otherwise(1))
+    per_day = rows.select(key, date_col, fp).distinct().groupBy(key, date_col).agg(set_digest(fp).alias("content"))
     # One row per key and date: a key's window holds at most one row per snapshot date.
-    w = Window.partitionBy(key).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = starts.withColumn("version", F.sum("start").over(w))
+    w = Window.partitionBy(key).orderBy(date_col)
+    same = (F.lag(date_col).over(w) == F.col("prev_date")) & (F.lag("content").over(w) == F.col("content"))
+    starts = per_day.join(F.broadcast(date_neighbours(dates)), on=date_col).withColumn("start", F.when(same, 0).otherwise(1))
+    numbered = starts.withColumn("version", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(key, "version").agg(
         F.min(date_col).alias("valid_from"), F.max(date_col).alias("valid_to")
     ).drop("version")

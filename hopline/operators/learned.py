@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields whose words and values describe a brewery for the type model.
-TEXT_FIELDS = ("name",)
+TEXT_FIELDS = ("name", "address_1")
 PLACE_FIELDS = ("city", "state_province", "country")
 
 

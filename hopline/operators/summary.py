@@ -4,12 +4,10 @@ The summary counts the newest snapshot's records per brewery type, country and s
 removing every record whose id has an error anywhere in the load. Ids are compared exactly, and a
 NULL id matches nothing unless ``null_safe`` is set.
 
-Scale notes: one id (a chain) may hold a large share of all rows. The newest snapshot is first
-reduced to one row per ``(id, dimensions)`` with a count, a map-side-combined aggregation, so the
-anti join on ``id`` sees at most one row per id and dimension value instead of every record. The
-error ids are a distinct projection, also combined map-side. Spark's adaptive execution picks a
-broadcast for the error ids only when their measured size is under the broadcast threshold, and
-a shuffled join otherwise.
+Scale notes: one id (a chain) may hold a large share of all rows. The error ids are a distinct
+projection, combined map-side. Adaptive execution broadcasts them only when their measured size is
+under the broadcast threshold; beyond it the join is shuffled and a hot id's partition is split.
+The counts are combined map-side, so what they shuffle grows with the groups, not the records.
 """
 
 from __future__ import annotations
@@ -66,23 +64,14 @@ def counts_after_exclusion(
     name: str = "quantity",
     extra: dict | None = None,
 ) -> DataFrame:
-    """Counts per ``dims`` of ``rows`` whose key is not bad, pre-aggregated by key first.
+    """Counts per ``dims`` of ``rows`` whose key is not bad.
 
     ``extra`` maps output names to boolean columns of ``rows``; each becomes a count of the rows
     where it holds.
     """
-    extra = extra or {}
-    flags = {f"__x_{n}": F.coalesce(c, F.lit(False)).cast("long") for n, c in extra.items()}
-    pre = (
-        rows.withColumns(flags) if flags else rows
-    ).groupBy(key, *dims).agg(
-        F.count(F.lit(1)).alias("__n"), *[F.sum(k).alias(k) for k in flags]
-    )
-    kept = exclude(pre, bad, key, null_safe)
-    return kept.groupBy(*dims).agg(
-        F.sum("__n").cast("long").alias(name),
-        *[F.sum(f"__x_{n}").cast("long").alias(n) for n in extra],
-    )
+    flags = {f"__x_{n}": c for n, c in (extra or {}).items()}
+    kept = exclude(rows.withColumns(flags) if flags else rows, bad, key, null_safe)
+    return kept.groupBy(*dims).agg(F.count(F.lit(1)).alias(name), *[F.count_if(f"__x_{n}").alias(n) for n in extra or {}])
 
 
 def summary(

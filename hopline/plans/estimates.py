@@ -41,22 +41,22 @@ def duplicate_brewery_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def brewery_type_imputation(spark: SparkSession, root: str) -> DataFrame:
-    """Predict the type of records that lack one, from name and place of typed records.
+    """Predict the type of records that lack one, from name, address and place of typed records.
 
-    One row per distinct untyped record (id, name, city, state_province, country) of the
+    One row per distinct untyped record (id, name, address_1, city, state_province, country) of the
     load, with the predicted type and the model's posterior probability of it.
     """
     load = common.load(spark, root)
     model = LR.train_type_model(load)
     untyped = (
         load.where(LR.normalized_type().isNull())
-        .select("id", "name", "city", "state_province", "country")
+        .select("id", "name", "address_1", "city", "state_province", "country")
         .distinct()
-        .withColumn("rid", F.sha2(F.to_json(F.struct("id", "name", "city", "state_province", "country")), 256))
+        .withColumn("rid", F.sha2(F.to_json(F.struct("id", "name", "address_1", "city", "state_province", "country")), 256))
     )
     pred = LR.predict_type(untyped, model)
     return untyped.join(pred, on="rid").select(
-        "id", "name", "city", "state_province", "country", "predicted_type", "confidence"
+        "id", "name", "address_1", "city", "state_province", "country", "predicted_type", "confidence"
     )
 
 

@@ -80,7 +80,7 @@ def test_type_model_beats_majority_on_held_out_rows(spark, sf001):
     train = split.where(F.col("fold") != 0)
     test = (
         split.where(F.col("fold") == 0)
-        .select("id", "name", "city", "state_province", "country", "label")
+        .select("id", "name", "address_1", "city", "state_province", "country", "label")
         .distinct()
         .withColumn("rid", F.monotonically_increasing_id())
         .cache()
