@@ -3,23 +3,27 @@
 An exact set-similarity join. A line is its set of distinct words, ordered by rarity in the corpus.
 Two sets can only reach the least similarity if they share one of their first, rarest words (prefix
 filter), differ little in size (length filter) and still have enough words after the shared one
-(positional filter). What remains is confirmed on the whole sets.
+(positional filter). A 64-bit outline of each set, in which every word flips one bit, bounds from
+below how many words two sets don't share. What remains is confirmed on the whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline.llm.words import mix, word_hashes
 from hopline.session import stored
 
-RARITY_CELLS = 1 << 16
+RARITY_BITS = 20
+RARITY_CELLS = 1 << RARITY_BITS
 PERCENT = 80
 SMALL_GROUP = 50
 BLOCK = 500
@@ -32,7 +36,7 @@ def _words_of_lines(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _cells(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(48)).astype(np.int64)
+    return (words >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
 def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -46,13 +50,13 @@ def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         total = np.zeros(RARITY_CELLS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total += np.bincount(_cells(word_hashes(text.as_py())), minlength=RARITY_CELLS) if text.as_py() else 0
+                np.add.at(total, _cells(word_hashes(text.as_py())), 1)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
     rarity = np.zeros(RARITY_CELLS, np.int64)
-    found = docs.select(F.col(text_col)).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    rarity[found["cell"]] = found["n"]
+    found = docs.select(F.col(text_col)).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    rarity[found["cell"].to_numpy()] = found["n"].to_numpy()
     return rarity
 
 
@@ -75,7 +79,7 @@ def _prefix(size):
 
 
 def _lines(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """One row per line with words: its place, its set's size and 128-bit key, and the set's rarest words."""
+    """One row per line with words: its place, its set's size, 128-bit key and outline, and the set's rarest words."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,18 +88,19 @@ def _lines(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str) -> D
                 used = np.flatnonzero(sizes)
                 starts = (np.cumsum(sizes) - sizes)[used]
                 keys = [np.add.reduceat(mix(words + np.uint64(k)), starts) if len(used) else words for k in (1, 2)]
+                outlines = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts) if len(used) else words
                 first = words[places < _prefix(sizes)[lines]].view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(_prefix(sizes[used]))]).astype(np.int32)
                 columns = [
                     pa.array([doc.as_py()] * len(used), batch.schema.types[0]),
                     pa.array(used.astype(np.int32)),
                     pa.array(sizes[used].astype(np.int32)),
-                    *(pa.array(k.view(np.int64)) for k in keys),
+                    *(pa.array(k.view(np.int64)) for k in (*keys, outlines)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(first)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "n", "key_a", "key_b", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "n", "key_a", "key_b", "outline", "rare"])
 
-    schema = f"doc_id {dict(docs.dtypes)[id_col]}, line int, n int, key_a long, key_b long, rare array<long>"
+    schema = f"doc_id {dict(docs.dtypes)[id_col]}, line int, n int, key_a long, key_b long, outline long, rare array<long>"
     return docs.select(F.col(id_col), F.col(text_col)).where(F.col(id_col).isNotNull()).mapInArrow(split, schema)
 
 
@@ -122,17 +127,45 @@ def _enough(shared, left, right):
     return 100 * shared >= PERCENT * (left + right - shared)
 
 
-def _repeats_in_large_groups(index: DataFrame, sets: DataFrame) -> DataFrame:
-    """Lines ``at`` similar to an earlier line with the same rare word, for words of very many lines.
+def _plausible(differing, left, right):
+    """Whether sets that differ in at least ``differing`` words can be similar enough."""
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (left + right)
+
+
+def _candidates(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join of index rows ``_a`` and ``_b`` that agree in ``on`` and pass all filters.
+
+    An inner join gives each pair once, the earlier line as ``a``.
+    """
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    most = F.least(n_a - F.col("place_a"), n_b - F.col("place_b"))
+    differing = F.bit_count(F.col("outline_a").bitwiseXOR(F.col("outline_b")))
+    met = reduce(and_, (F.col(f"{c}_a") == F.col(f"{c}_b") for c in on))
+    order = F.col("at_a") < F.col("at_b") if how == "inner" else F.col("at_a") != F.col("at_b")
+    return left.join(right, met & order & _enough(most, n_a, n_b) & _plausible(differing, n_a, n_b), how)
+
+
+def _named(rows: DataFrame, end: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"{c}_{end}") for c in rows.columns])
+
+
+def _in_blocks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of each word as ``own`` and ``asking`` rows, in groups ``word, i, j`` of two blocks.
+
+    Block ``i`` of a word's own rows meets block ``j`` of its asking rows, for all blocks.
+    """
+    sizes = rows.groupBy("word").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows, fields = rows.join(sizes, "word"), rows.columns
+    block, others = F.pmod(F.xxhash64("at"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return rows.select(*fields, block.alias("i"), others.alias("j")), rows.select(*fields, others.alias("i"), block.alias("j"))
+
+
+def _repeats_in_large_groups(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Candidates ``at`` similar to an earlier line with the same rare word.
 
     The lines of a word are compared block by block, so a task holds two blocks, and only the lines
     to remove are returned.
     """
-    sizes = index.select("word", F.ceil(F.col("lines") / BLOCK).cast("int").alias("blocks")).distinct()
-    rows = index.select("word", "at").join(sizes, "word").join(sets, "at")
-    block, others = F.pmod(F.xxhash64("at"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    earlier = rows.select("word", "at", "words", F.lit(False).alias("asks"), block.alias("i"), F.explode(others).alias("j"))
-    asking = rows.select("word", "at", "words", F.lit(True).alias("asks"), F.explode(others).alias("i"), block.alias("j"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         own, asks = group[~group["asks"]], group[group["asks"]]
@@ -151,10 +184,11 @@ def _repeats_in_large_groups(index: DataFrame, sets: DataFrame) -> DataFrame:
                     found.append((doc, line))
         return pd.DataFrame(found, columns=["doc_id", "line"])
 
-    both = earlier.union(asking).select("word", "i", "j", "at.*", "words", "asks")
-    kind = dict(both.dtypes)["doc_id"]
-    found = both.groupBy("word", "i", "j").applyInPandas(compare, f"doc_id {kind}, line int")
-    return found.select(F.struct("doc_id", "line").alias("at"))
+    own, asking = _in_blocks(candidates.join(sets, "at"))
+    both = own.withColumn("asks", F.lit(False)).union(asking.withColumn("asks", F.lit(True)))
+    kind = dict(sets.select("at.*").dtypes)["doc_id"]
+    groups = both.select("word", "i", "j", "at.*", "words", "asks").groupBy("word", "i", "j")
+    return groups.applyInPandas(compare, f"doc_id {kind}, line int").select(F.struct("doc_id", "line").alias("at"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,22 +202,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     lines = stored(_lines(docs, word_rarity(docs, text_col), id_col, text_col), "lines")
     at = F.struct("doc_id", "line")
-    firsts = stored(lines.groupBy("key_a", "key_b", "n", "rare").agg(F.min(at).alias("at")), "distinct-lines")
+    firsts = stored(lines.groupBy("key_a", "key_b", "n", "outline", "rare").agg(F.min(at).alias("at")), "distinct-lines")
 
     # Sets of up to three words are similar enough only if they are equal.
-    index = firsts.where("n > 3").select("at", "n", F.posexplode("rare").alias("place", "word"))
+    index = firsts.where("n > 3").select("at", "n", "outline", F.posexplode("rare").alias("place", "word"))
     sizes = index.groupBy("word").agg(F.count("*").alias("lines")).where("lines > 1")
     index = stored(index.join(stored(sizes, "shared-words"), "word"), "line-index")
-    small = index.where(F.col("lines") <= SMALL_GROUP)
-    left, right = (small.select("word", *[F.col(c).alias(f"{c}_{end}") for c in ("at", "n", "place")]) for end in "ab")
-
-    def rest(end: str) -> Column:
-        return F.col(f"n_{end}") - F.col(f"place_{end}")
-
-    near = _enough(F.least(rest("a"), rest("b")), F.col("n_a"), F.col("n_b"))
-    pairs = left.join(right, "word").where((F.col("at_a") < F.col("at_b")) & near).select("at_a", "at_b").distinct()
+    small, large = index.where(F.col("lines") <= SMALL_GROUP).drop("lines"), index.where(F.col("lines") > SMALL_GROUP).drop("lines")
+    pairs = _candidates(_named(small, "a"), _named(small, "b"), ["word"], "inner").select("at_a", "at_b").distinct()
     pairs = stored(pairs, "line-pairs")
-    large = index.where(F.col("lines") > SMALL_GROUP)
+    # A large group gives each line with any candidate once, not the pairs.
+    own, asking = _in_blocks(large)
+    large = _candidates(_named(asking, "a"), _named(own, "b"), ["word", "i", "j"], "left_semi")
+    large = stored(large.select(F.col("word_a").alias("word"), F.col("at_a").alias("at")).distinct(), "line-candidates")
     wanted = pairs.select(F.col("at_a").alias("at")).union(pairs.select("at_b")).union(large.select("at")).distinct()
     sets = stored(_sets(docs, wanted, id_col, text_col), "line-sets")
     for end in "ab":

@@ -202,6 +202,7 @@ def test_lines_that_repeat_earlier_ones_go(spark, nothing, monkeypatch):
             seen.append(own)
     assert {tuple(r) for r in line_dedup.repeated_lines(table).collect()} == want
     monkeypatch.setattr(line_dedup, "SMALL_GROUP", 2)
+    monkeypatch.setattr(line_dedup, "BLOCK", 3)
     assert {tuple(r) for r in line_dedup.repeated_lines(table).collect()} == want
     cleaned = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
     assert cleaned == {d: t and "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in want) for d, t in rows.items()}
