@@ -16,10 +16,11 @@ from operator import and_
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline.llm.words import mix, word_hashes
+from hopline.llm.words import SEPARATORS, mix, word_hashes
 from hopline.session import stored
 
 RARITY_BITS = 20
@@ -27,12 +28,24 @@ RARITY_CELLS = 1 << RARITY_BITS
 PERCENT = 80
 SMALL_GROUP = 50
 BLOCK = 500
+GROUP_BYTES = 1 << 20
 
 
 def _words_of_lines(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
     """Hash and line number of each word of a text, and its number of lines."""
-    counts = [len(line.split()) for line in (text or "").encode("utf-8", "replace").split(b"\n")]
-    return word_hashes(text), np.repeat(np.arange(len(counts)), counts), len(counts)
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    blank, feeds = np.isin(data, list(SEPARATORS), kind="table"), np.flatnonzero(data == ord("\n"))
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank])[:-1])
+    return word_hashes(text), np.searchsorted(feeds, starts), len(feeds) + 1
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in groups of about ``GROUP_BYTES`` of text, to be worked on together."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    bounds = [0, *np.flatnonzero(np.diff(total // GROUP_BYTES)) + 1, len(batch)]
+    for start, end in zip(bounds, bounds[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 def _cells(words: np.ndarray) -> np.ndarray:
@@ -60,15 +73,21 @@ def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return rarity
 
 
-def _line_sets(text: str | None, rarity: np.ndarray):
-    """The distinct words of a text's lines by line and rarity: words, lines, places, sizes, line count."""
-    words, lines, n_lines = _words_of_lines(text)
+def _line_sets(texts: list[str | None], rarity: np.ndarray):
+    """The distinct words of all lines of some texts by line and rarity: words, lines, places, sizes, line counts.
+
+    Lines are numbered through all the texts.
+    """
+    found = [_words_of_lines(text) for text in texts]
+    n_lines = np.array([n for _, _, n in found])
+    words = np.concatenate([words for words, _, _ in found])
+    lines = np.concatenate([lines + before for (_, lines, _), before in zip(found, np.cumsum(n_lines) - n_lines)])
     order = np.lexsort((words, rarity[_cells(words)], lines))
     words, lines = words[order], lines[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (lines[1:] != lines[:-1])
     words, lines = words[new], lines[new]
-    sizes = np.bincount(lines, minlength=n_lines)
+    sizes = np.bincount(lines, minlength=n_lines.sum())
     places = np.arange(len(words)) - (np.cumsum(sizes) - sizes)[lines]
     return words, lines, places, sizes, n_lines
 
@@ -83,8 +102,10 @@ def _lines(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str) -> D
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                words, lines, places, sizes, n_lines = _line_sets(text.as_py(), rarity)
+            for group in _groups(batch):
+                words, lines, places, sizes, n_lines = _line_sets(group.column(1).to_pylist(), rarity)
+                owners = np.repeat(np.arange(len(group)), n_lines)
+                numbers = np.arange(len(owners)) - (np.cumsum(n_lines) - n_lines)[owners]
                 used = np.flatnonzero(sizes)
                 starts = (np.cumsum(sizes) - sizes)[used]
                 keys = [np.add.reduceat(mix(words + np.uint64(k)), starts) if len(used) else words for k in (1, 2)]
@@ -92,8 +113,8 @@ def _lines(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str) -> D
                 first = words[places < _prefix(sizes)[lines]].view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(_prefix(sizes[used]))]).astype(np.int32)
                 columns = [
-                    pa.array([doc.as_py()] * len(used), batch.schema.types[0]),
-                    pa.array(used.astype(np.int32)),
+                    group.column(0).take(pa.array(owners[used])),
+                    pa.array(numbers[used].astype(np.int32)),
                     pa.array(sizes[used].astype(np.int32)),
                     *(pa.array(k.view(np.int64)) for k in (*keys, outlines)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(first)),
@@ -109,11 +130,15 @@ def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> Dat
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, chosen in zip(*(batch.column(i) for i in range(3))):
-                words, lines, _ = _words_of_lines(text.as_py())
-                chosen = np.unique(chosen.as_py())
-                sets = [np.unique(words[a:b]).view(np.int64) for a, b in zip(np.searchsorted(lines, chosen), np.searchsorted(lines, chosen, "right"))]
-                columns = [pa.array([doc.as_py()] * len(sets), batch.schema.types[0]), pa.array(chosen.astype(np.int32)), pa.array(sets, pa.list_(pa.int64()))]
+            for group in _groups(batch):
+                numbers, sets = [], []
+                for text, chosen in zip(group.column(1), group.column(2)):
+                    words, lines, _ = _words_of_lines(text.as_py())
+                    numbers.append(np.unique(chosen.as_py()))
+                    bounds = zip(np.searchsorted(lines, numbers[-1]), np.searchsorted(lines, numbers[-1], "right"))
+                    sets.extend(np.unique(words[a:b]).view(np.int64) for a, b in bounds)
+                owners = np.repeat(np.arange(len(group)), [len(n) for n in numbers])
+                columns = [group.column(0).take(pa.array(owners)), pa.array(np.concatenate(numbers).astype(np.int32)), pa.array(sets, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words"])
 
     by_doc = wanted.select("at.*").groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
