@@ -5,7 +5,7 @@ Both are counting models trained and applied with Spark aggregations and joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,39 +48,47 @@ def train_type_model(rows: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, Da
 
 
 def predict_type(rows: DataFrame, model: tuple[DataFrame, DataFrame], key: str = "rid") -> DataFrame:
-    """``key, predicted_type, confidence`` for every row (``key`` must identify rows)."""
+    """``key, predicted_type, confidence`` for every row (``key`` must identify rows).
+
+    Without a token in common, a type's score depends on a row's number of tokens only. It is worked
+    out once per number; a row itself meets only the types that share one of its tokens.
+    """
     priors, lik = model
     # Tokens the model never saw carry no evidence and are left out of every type's score.
     known = lik.select("token").distinct()
     toks = rows.select(key, F.explode(tokens()).alias("token")).join(known, on="token")
-    n_tokens = toks.groupBy(key).agg(F.count(F.lit(1)).alias("n_tok"))
-    hits = toks.join(lik, on="token").groupBy(key, "label").agg(
-        F.sum("log_lik").alias("seen_sum"), F.count(F.lit(1)).alias("seen_n")
+    n_tokens = toks.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    counted = rows.select(key).join(n_tokens, on=key, how="left").select(key, F.coalesce("n", F.lit(0)).alias("n_tok"))
+
+    types = priors.agg(F.collect_list(F.struct("label", "log_prior", "log_unseen"))).scalar()
+    plain = counted.select("n_tok").distinct().select("n_tok", F.explode(types).alias("t"))
+    plain = plain.select("n_tok", "t.label", (F.col("t.log_prior") + F.col("n_tok") * F.col("t.log_unseen")).alias("score"))
+    plain = plain.groupBy("n_tok").agg(
+        F.max_by("label", "score").alias("plain_type"), F.max("score").alias("plain_best"), F.collect_list("score").alias("plain_scores")
+    )
+
+    gains = toks.join(lik, on="token").join(priors, on="label").groupBy(key, "label", "log_prior", "log_unseen").agg(
+        F.sum(F.col("log_lik") - F.col("log_unseen")).alias("gain")
     )
-    # Every row is scored against every type; the types are the feed's own short list.
-    labels = [r[0] for r in priors.select("label").collect()]
-    types = F.array(*[F.lit(label) for label in labels]).cast("array<string>")
-    grid = rows.select(key, F.explode(types).alias("label")).join(priors, on="label")
-    scored = (
-        grid.join(n_tokens, on=key, how="left")
-        .join(hits, on=[key, "label"], how="left")
-        .select(
-            key,
-            "label",
-            (
-                F.col("log_prior")
-                + F.coalesce("seen_sum", F.lit(0.0))
-                + (F.coalesce("n_tok", F.lit(0)) - F.coalesce("seen_n", F.lit(0))) * F.col("log_unseen")
-            ).alias("score"),
-        )
+    unshared = F.col("log_prior") + F.col("n_tok") * F.col("log_unseen")
+    hits = gains.join(counted, on=key).select(key, "label", unshared.alias("unshared"), (unshared + F.col("gain")).alias("score"))
+    hits = hits.groupBy(key).agg(
+        F.max_by("label", "score").alias("hit_type"),
+        F.max("score").alias("hit_best"),
+        F.collect_list(F.struct("score", "unshared")).alias("hits"),
     )
-    best = scored.groupBy(key).agg(
-        F.max_by("label", "score").alias("predicted_type"),
-        F.max("score").alias("best"),
-        F.collect_list("score").alias("scores"),
+    # A shared token only raises a type's score, so the best of both is the best of all types.
+    best = F.greatest("plain_best", "hit_best")
+
+    def total(scores: str, share: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + share(s)), F.lit(0.0))
+
+    norm = total("plain_scores", lambda s: F.exp(s - F.col("best"))) + total(
+        "hits", lambda s: F.exp(s["score"] - F.col("best")) - F.exp(s["unshared"] - F.col("best"))
     )
-    norm = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("best")))
-    return best.select(key, "predicted_type", (F.lit(1.0) / norm).alias("confidence"))
+    found = counted.join(plain, on="n_tok").join(hits, on=key, how="left").withColumn("best", best)
+    chosen = F.when(F.col("hit_best") == F.col("best"), F.col("hit_type")).otherwise(F.col("plain_type"))
+    return found.select(key, chosen.alias("predicted_type"), (F.lit(1.0) / norm).alias("confidence"))
 
 
 def postal_shape(code: Column) -> Column:

@@ -1,5 +1,6 @@
 """Estimates, samples, clusters and learned checks against exact or brute-force results."""
 
+import math
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -93,6 +94,31 @@ def test_type_model_beats_majority_on_held_out_rows(spark, sf001):
     assert acc > baseline
 
 
+def test_type_scores_equal_naive_bayes_over_all_types(spark):
+    """Made-up records: shared, partly shared and unknown words, and a row without any."""
+    from hopline.operators import learned as LR
+
+    fields = "rid int, name string, address_1 string, city string, state_province string, country string, brewery_type string"
+    typed = [(i, name, None, city, None, "X", kind) for i, (name, city, kind) in enumerate([
+        ("Old Mill", "Ulm", "micro"), ("Old Bridge", "Ulm", "micro"), ("Mill Works", "Bonn", "large"), ("Tap Room", "Kiel", "bar"),
+    ])]
+    untyped = [(10, "Old Mill Works", "1 Tap", "Ulm", None, "X", None), (11, "Unheard", None, None, None, None, None), (12, None, None, "Kiel", None, "X", None)]
+    train, rows = (spark.createDataFrame(r, fields) for r in (typed, untyped))
+    model = LR.train_type_model(train)
+    priors, likelihoods = ({tuple(r[:k]): r[k:] for r in table.collect()} for table, k in zip(model, (1, 2)))
+    known = {token for _, token in likelihoods}
+    got = {r.rid: (r.predicted_type, r.confidence) for r in LR.predict_type(rows, model).collect()}
+    assert set(got) == {10, 11, 12}
+    for row in rows.select("rid", LR.tokens().alias("toks")).collect():
+        scores = {
+            label: prior + sum(likelihoods.get((label, t), (unseen,))[0] for t in row.toks if t in known)
+            for (label,), (prior, unseen) in priors.items()
+        }
+        best = max(scores, key=scores.get)
+        assert got[row.rid][0] == best
+        assert abs(got[row.rid][1] - 1 / sum(math.exp(s - scores[best]) for s in scores.values())) < 1e-9
+
+
 def test_postal_model_flags_only_unusual_shapes(spark, sf001):
     out = ES.postal_format_model(spark, sf001)
     assert out.count() > 0
