@@ -1,9 +1,8 @@
 """Loads and writes of the record table, each run in its own folder under the checkpoint root.
 
 Every function takes a session and the folder of input tables, runs the stage functions against
-a fresh workspace (``session.new_workspace``) and returns the result as a DataFrame. Where the
-stored table's partition columns would lose an empty-string value on read-back, the load is
-returned as computed; ``partitioned_overwrite`` reports the read-back itself.
+a fresh workspace (``session.new_workspace``) and returns the result as a DataFrame. Loads are
+returned as read back from the record table.
 """
 
 from __future__ import annotations
@@ -61,17 +60,11 @@ def silver_append_load(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "silver-append")
     landed = common.load(spark, root)
     dates = sorted(file_dates(landed))
-    loads = []
     for d in dates:
-        load = silver_stage(common.on(spark, root, d), layout.silver, mode="append")
-        if load is not None:
-            loads.append(load.select(*LANDED_COLUMNS, "snapshot_date", "created_on"))
-    if not loads:
+        silver_stage(common.on(spark, root, d), layout.silver, mode="append")
+    if not dates:
         return landed.select(*LANDED_COLUMNS, "snapshot_date").withColumn("created_on", F.lit(None).cast("timestamp"))
-    out = loads[0]
-    for more in loads[1:]:
-        out = out.unionByName(more)
-    return out
+    return read_table(spark, layout.silver).select(*LANDED_COLUMNS, "snapshot_date", "created_on")
 
 
 def empty_input_guard(spark: SparkSession, root: str, start_after: str = "2024-09-20") -> DataFrame:

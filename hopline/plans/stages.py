@@ -130,7 +130,10 @@ def silver_stage(
 
     Without a ``mark`` the load starts after the newest date in the table.
 
-    Returns the load as computed, or None when nothing qualified and nothing was written.
+    Text columns to partition by are copied for it (``country_partition``), as a partition value
+    loses the difference between empty and missing text.
+
+    Returns the load as read back from the table, or None when nothing qualified and nothing was written.
     ``until`` bounds the load to snapshot dates on or before it (day-by-day runs).
     """
     spark = landed.sparkSession
@@ -144,8 +147,11 @@ def silver_stage(
         return None
     ts = run_ts or now_utc()
     load = new.withColumn("created_on", F.lit(ts).cast("timestamp"))
-    write_table(load, silver_path, partition_by=partition_by, mode=mode)
-    return load
+    copies = {c: f"{c}_partition" for c in partition_by if dict(load.dtypes)[c] == "string"}
+    load = load.withColumns({copy: F.col(c) for c, copy in copies.items()})
+    write_table(load, silver_path, partition_by=[copies.get(c, c) for c in partition_by], mode=mode)
+    stored = read_table(spark, silver_path).drop(*copies.values())
+    return stored if mode == "overwrite" or rerun else stored.where(F.col(date_col) > F.lit(mark))
 
 
 # quality --------------------------------------------------------------------------------------

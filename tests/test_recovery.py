@@ -74,3 +74,12 @@ def test_a_failed_day_is_published_by_the_next_run(spark, tmp_path, monkeypatch)
     published = stages.run_day(spark, responses, layout, "2024-10-01")
     assert published.agg(F.sum("quantity")).first()[0] == 1
     assert stages.run_day(spark, responses, layout, "2024-10-01") is None
+
+
+def test_the_record_table_keeps_empty_and_missing_text_apart(spark, tmp_path):
+    rows = [("1", country, "01", datetime(2024, 9, day)) for day in (1, 2) for country in ("", None, "X")]
+    landed = spark.createDataFrame(rows, "id string, country string, state string, at timestamp").withColumn("snapshot_date", F.to_date("at"))
+    for day in (1, 2):
+        load = stages.silver_stage(landed.where(F.dayofmonth("at") == day), f"{tmp_path}/records", mode="append")
+        assert sorted(map(repr, (r.country for r in load.collect()))) == ["''", "'X'", "None"]
+    assert load.columns == [*landed.columns, "created_on"]
