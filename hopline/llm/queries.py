@@ -13,7 +13,10 @@ from hopline.llm import (
     line_dedup,
     near_dedup,
     packing,
+    phrases,
     quality,
+    search,
+    set_join,
     token_files,
     warc,
 )
@@ -121,3 +124,19 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     gone = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     lines = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
     return lines.join(gone, "doc_id", "left").select("doc_id", "n_lines", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, with their counts."""
+    return phrases.collocations(read_input(spark, folder, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more, exactly."""
+    return set_join.similar_groups(read_input(spark, folder, "documents"))
+
+
+def find_benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see where its text may come from."""
+    index = search.build_index(read_input(spark, folder, "documents"))
+    return search.search(index, read_input(spark, folder, "benchmark")).select("item_id", "rank", "doc_id", "score")
