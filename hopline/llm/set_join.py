@@ -33,9 +33,10 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_rarity(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
-    """How many sets hold a shingle of each of ``2 ** CELL_BITS`` hash cells.
+    """How often shingles of each of ``2 ** CELL_BITS`` hash cells occur, for cells that stand out.
 
-    Any order that is the same for all sets keeps the join exact, so shingles may share a cell.
+    Any order that is the same for all sets keeps the join exact. So shingles may share a cell, and a task
+    reports only cells with clearly more than its average: those of passages that many texts share.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +45,8 @@ def shingle_rarity(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
             for start in range(0, len(batch), 500):
                 sets = [_cells(shingle_set(t.as_py(), words)) for t in batch.column(0)[start : start + 500]]
                 total += np.bincount(np.concatenate(sets), minlength=1 << CELL_BITS)
-        cells = np.flatnonzero(total)
+        average = total.mean()
+        cells = np.flatnonzero(total > average + 5 * average**0.5 + 1)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
     found = docs.select(F.col(text_col)).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
