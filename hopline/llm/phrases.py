@@ -25,6 +25,7 @@ from hopline.session import stored
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = b" \t" + BREAKS
+TEXT_BYTES = 8 << 20
 RANKED = 1 << 16
 CELLS = 1 << 16
 CELL_TYPE, COUNT_TYPE = np.dtype("<u2"), np.dtype("<u4")
@@ -93,7 +94,7 @@ def _words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TermReader(SEPARATORS)
         for batch in batches:
-            for group in text_groups(batch):
+            for group in text_groups(batch, size=TEXT_BYTES):
                 joined, keys, starts, ends, owners = _word_keys(reader, group)
                 keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
                 words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
@@ -139,7 +140,7 @@ def _pairs(docs: DataFrame, known: list[Frequent], buckets: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TermReader(SEPARATORS)
         for batch in batches:
-            for group in text_groups(batch):
+            for group in text_groups(batch, size=TEXT_BYTES):
                 joined, keys, starts, _, _ = _word_keys(reader, group)
                 breaks = np.flatnonzero(np.isin(np.frombuffer(joined, np.uint8), list(BREAKS), kind="table"))
                 pieces = np.searchsorted(breaks, starts)

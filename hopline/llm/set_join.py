@@ -2,8 +2,9 @@
 
 An index lists under each shingle the sets that have it among their rarest ones. Two similar sets share
 such a shingle, and from there on have about as many left: lists are cut into blocks by what is left, and
-only sets of the same or the next block can be similar. Instead of comparing all sets of a block with each
-other, each is compared with the block's first set, its lead. What the others have in common is then
+only sets of the same or the next block can be similar. An outline, in which every shingle flips one bit,
+shows for most pairs of a small block that they differ too much. In a large block not all sets are compared
+with each other, but each with the block's first set, its lead. What the others have in common is then
 derived from how they differ from the lead: with ``x`` the lead, ``|y & z| = |y & x| + |z & x| - |x| +
 |(y ^ x) & (z ^ x)|``. Sets that are all similar to their lead are one group already and need no more.
 """
@@ -25,6 +26,8 @@ from hopline.session import stored
 
 CELL_BITS = 20
 BLOCK_RATIO = 1.5  # above 1 / least similarity, so that rounding cannot part similar sets by two blocks
+OUTLINE_BITS = 11
+SMALL_BLOCK = 32
 DIFFERENCES_AT_ONCE = 4_000_000
 
 
@@ -55,8 +58,13 @@ def shingle_rarity(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     return rarity
 
 
+def _outline(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles & np.uint64((1 << OUTLINE_BITS) - 1)).astype(np.int64), minlength=1 << OUTLINE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signed(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """Per row its id, set size, a digest of its set (NULL without words) and the shingles to index it by."""
+    """Per row its id, set size, a digest of its set (NULL without words), its outline and the shingles to index it by."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,11 +78,12 @@ def _signed(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str, wor
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([_outline(s) for s in sets], pa.list_(pa.int64())),
                 pa.array(rare, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "rare"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "outline", "rare"])
 
-    schema = f"doc_id {dict(docs.dtypes)[id_col]}, n_shingles long, set_key binary, rare array<long>"
+    schema = f"doc_id {dict(docs.dtypes)[id_col]}, n_shingles long, set_key binary, outline array<long>, rare array<long>"
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(sign, schema)
 
 
@@ -90,15 +99,28 @@ def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, words:
     return texts.mapInArrow(read, f"doc {dict(docs.dtypes)[id_col]}, shingles array<long>").dropDuplicates(["doc"])
 
 
-def _met(firsts: DataFrame) -> DataFrame:
-    """``lead, doc``: each set with the leads of the blocks it is in."""
+def _blocks(firsts: DataFrame) -> DataFrame:
+    """``shingle, block, doc, own, sets``: each set's own and next block under each of its rare shingles."""
     index = firsts.select("doc", F.posexplode("rare").alias("place", "shingle"), "n_shingles")
     shared = index.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
     left = F.log(F.col("n_shingles") - F.col("place")) / float(np.log(BLOCK_RATIO))
-    lists = stored(index.join(stored(shared, "shared-shingles"), "shingle").select("shingle", "doc", F.floor(left).alias("block")), "lists")
-    blocks = lists.select("shingle", "doc", F.explode(F.array("block", F.col("block") + 1)).alias("block"))
-    leads = blocks.groupBy("shingle", "block").agg(F.min("doc").alias("lead"), F.count("*").alias("sets")).where("sets > 1")
-    return blocks.join(leads.drop("sets"), ["shingle", "block"]).where("doc != lead").select("lead", "doc").distinct()
+    lists = stored(index.join(stored(shared, "shared-shingles"), "shingle").select("shingle", "doc", F.floor(left).alias("own")), "lists")
+    blocks = lists.select("shingle", "doc", "own", F.explode(F.array("own", F.col("own") + 1)).alias("block"))
+    sizes = blocks.groupBy("shingle", "block").agg(F.count("*").alias("sets"), F.min("doc").alias("lead")).where("sets > 1")
+    return stored(blocks.join(sizes, ["shingle", "block"]), "blocks")
+
+
+def _near_pairs(blocks: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: the pairs of sets in small blocks that don't differ too much by size and outline."""
+    small = blocks.where(F.col("sets") <= SMALL_BLOCK)
+    a, b = (small.select("shingle", "block", F.col("doc").alias(side), F.col("own").alias(f"own_{side}")) for side in "ab")
+    met = a.join(b, ["shingle", "block"]).where("a < b AND block = greatest(own_a, own_b)").select("a", "b").distinct()
+    for side in "ab":
+        met = met.join(firsts.select(F.col("doc").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("outline").alias(f"outline_{side}")), side)
+    differing = F.expr("aggregate(zip_with(outline_a, outline_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
+    # Sets of n shingles together of which d are in one of them only have (n - d) / 2 in common.
+    together = F.col("n_a") + F.col("n_b")
+    return met.where((100 + percent) * F.greatest(differing, F.abs(F.col("n_a") - F.col("n_b"))) <= (100 - percent) * together).select("a", "b")
 
 
 def _similar(shared, left, right, percent: int):
@@ -176,17 +198,24 @@ def similar_groups(
     rarity = shingle_rarity(docs, text_col, shingle_words)
     signed = stored(_signed(docs, rarity, id_col, text_col, shingle_words, percent), "signed-sets")
     same = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-    firsts = stored(same.groupBy("set_key", "n_shingles", "rare").agg(F.min("doc_id").alias("doc")), "distinct-sets")
-    met = stored(_met(firsts), "met")
-    sets = stored(_sets(docs, met.select("doc").union(met.select("lead")).distinct(), id_col, text_col, shingle_words), "shingle-sets")
-    both = met.join(sets, "doc").join(sets.select(F.col("doc").alias("lead"), F.col("shingles").alias("lead_shingles")), "lead")
-    only, missing = F.array_except("shingles", "lead_shingles"), F.array_except("lead_shingles", "shingles")
-    related = both.select("lead", "doc", F.size("shingles").alias("n"), F.size("lead_shingles").alias("n_lead"), only.alias("only"), missing.alias("missing"))
+    firsts = stored(same.groupBy("set_key", "n_shingles", "outline", "rare").agg(F.min("doc_id").alias("doc")), "distinct-sets")
+    blocks = _blocks(firsts)
+    pairs = stored(_near_pairs(blocks, firsts, percent), "near-pairs")
+    met = blocks.where((F.col("sets") > SMALL_BLOCK) & (F.col("doc") != F.col("lead"))).select("lead", "doc").distinct()
+    met = stored(met, "met-leads")
+    wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).union(met.select("doc")).union(met.select("lead"))
+    sets = stored(_sets(docs, wanted.distinct(), id_col, text_col, shingle_words), "shingle-sets")
+    a, b = (sets.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
+    both = pairs.join(a, "a").join(b, "b")
+    links = both.where(_similar(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+
+    both = met.join(a.withColumnRenamed("a", "lead"), "lead").join(b.withColumnRenamed("b", "doc"), "doc")
+    only, missing = F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")
+    related = both.select("lead", "doc", F.size("set_b").alias("n"), F.size("set_a").alias("n_lead"), only.alias("only"), missing.alias("missing"))
     related = related.withColumn("shared", F.col("n") - F.size("only")).withColumn("linked", _similar(F.col("shared"), F.col("n"), F.col("n_lead"), percent))
     related = stored(related.select("lead", "doc", "n", "n_lead", "shared", "linked", F.concat("only", "missing").alias("differing")), "related")
-
-    links = related.where("linked").select(F.col("lead").alias("a"), F.col("doc").alias("b")).union(_derived_links(related, percent))
+    links = links.union(related.where("linked").select("lead", "doc")).union(_derived_links(related, percent))
     found = connected_components(links).select(F.col("node").alias("doc"), "component")
     reached = firsts.join(found, "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.drop("rare").join(stored(reached, "reached"), "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return signed.drop("outline", "rare").join(stored(reached, "reached"), "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
