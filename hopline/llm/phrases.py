@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopline.llm.terms import TermReader, text_groups
+from hopline.llm.terms import Bitmap, TermReader, text_groups
 from hopline.llm.words import mix
 from hopline.session import stored
 
@@ -30,7 +30,6 @@ RANKED = 1 << 16
 CELLS = 1 << 16
 CELL_TYPE, COUNT_TYPE = np.dtype("<u2"), np.dtype("<u4")
 DENSE = CELLS * COUNT_TYPE.itemsize // CELL_TYPE.itemsize  # occurrences from which counts are smaller
-BITMAP_BITS = 26
 KEYS_PER_BUCKET = 1 << 21
 HELD_BYTES = 64 << 20
 PAIR = np.dtype([("left", "<i8"), ("right", "<i8"), ("n", "<i8")])
@@ -42,17 +41,13 @@ LONGEST = 4
 class Frequent:
     """What tasks know of the frequent phrases of one length."""
 
-    bitmap: np.ndarray
+    bitmap: Bitmap
     by_rank: np.ndarray
 
     def __post_init__(self) -> None:
         self.order = np.argsort(self.by_rank)
         self.keys = self.by_rank[self.order]
 
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        cells = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-        return self.bitmap[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1) != 0
-
     def ranks(self, keys: np.ndarray) -> np.ndarray:
         """The rank of each key, or -1."""
         if not len(self.keys):
@@ -62,10 +57,7 @@ class Frequent:
 
 
 def _frequent(phrases: DataFrame) -> Frequent:
-    cell = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
-    bits = phrases.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - BITMAP_BITS}) & 63))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    bitmap = Bitmap(phrases, "key")
     # The least size class from which on there are at most RANKED phrases.
     size_class = F.floor(16 * F.log2("n"))
     classes = sorted(phrases.groupBy(size_class).count().collect(), reverse=True)
@@ -144,7 +136,7 @@ def _pairs(docs: DataFrame, known: list[Frequent], buckets: int) -> DataFrame:
                 joined, keys, starts, _, _ = _word_keys(reader, group)
                 breaks = np.flatnonzero(np.isin(np.frombuffer(joined, np.uint8), list(BREAKS), kind="table"))
                 pieces = np.searchsorted(breaks, starts)
-                at = np.flatnonzero(known[0].may_hold(keys))
+                at = np.flatnonzero(known[0].bitmap.may_hold(keys))
                 for length, frequent in enumerate(known, 1):
                     # Places whose next word also starts a phrase that may be frequent, in the same piece.
                     paired = np.flatnonzero((np.diff(at) == 1) & (pieces[at[1:]] == pieces[at[:-1]])) if len(at) else at
@@ -152,7 +144,7 @@ def _pairs(docs: DataFrame, known: list[Frequent], buckets: int) -> DataFrame:
                     left, right = keys[here], keys[here + 1]
                     if length < len(known):
                         longer = _joined(left, right)
-                        fit = known[length].may_hold(longer)
+                        fit = known[length].bitmap.may_hold(longer)
                         at, keys = here[fit], keys.copy()
                         keys[at] = longer[fit]
                 ranks = known[-1].ranks(left), known[-1].ranks(right)

@@ -1,11 +1,10 @@
 """Groups of documents linked by similar sets of word shingles, found exactly.
 
 An index lists under each shingle the sets that have it among their rarest ones. Two similar sets share
-such a shingle, and from there on have about as many left: lists are cut into blocks by what is left, and
-only sets of the same or the next block can be similar. An outline, in which every shingle flips one bit,
-shows for most pairs of a small block that they differ too much. In a large block not all sets are compared
-with each other, but each with the block's first set, its lead. What the others have in common is then
-derived from how they differ from the lead: with ``x`` the lead, ``|y & z| = |y & x| + |z & x| - |x| +
+several of these, and from each on have about as many left: lists are cut into blocks by what is left, and
+only sets of the same or the next block can be similar. Pairs that meet in enough small blocks are compared.
+In a large block not all sets are compared with each other, but each with the block's first set, its lead.
+What the others have in common is then derived from how they differ from the lead: with ``x`` the lead, ``|y & z| = |y & x| + |z & x| - |x| +
 |(y ^ x) & (z ^ x)|``. Sets that are all similar to their lead are one group already and need no more.
 """
 
@@ -20,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopline.llm.terms import Bitmap
 from hopline.llm.words import shingle_set
 from hopline.operators.graph import connected_components
 from hopline.session import stored
 
 CELL_BITS = 20
 BLOCK_RATIO = 1.5  # above 1 / least similarity, so that rounding cannot part similar sets by two blocks
-OUTLINE_BITS = 11
+SHARED_PERCENT = 5  # of a set's shingles: how many more than needed to meet once are indexed
 SMALL_BLOCK = 32
 DIFFERENCES_AT_ONCE = 4_000_000
 
@@ -58,69 +58,88 @@ def shingle_rarity(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     return rarity
 
 
-def _outline(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles & np.uint64((1 << OUTLINE_BITS) - 1)).astype(np.int64), minlength=1 << OUTLINE_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _meetings(size):
+    """In how many lists a set of this size meets every similar one that is not smaller."""
+    return size * SHARED_PERCENT // 100 + 1
 
 
 def _signed(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """Per row its id, set size, a digest of its set (NULL without words), its outline and the shingles to index it by."""
+    """Per row its id, set size, a digest of its set (NULL without words) and the shingles to index it by."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), words) for t in batch.column(1)]
             rare = []
             for own in sets:
-                # The rarest ones: two similar sets have one in common.
-                needed = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+                # Of n shingles a similar set lacks at most n - least, so it has the others of the first n - least + k.
+                least = -(-percent * len(own) // 100)
+                needed = len(own) - least + _meetings(len(own)) if len(own) else 0
                 rare.append(own[np.lexsort((own, rarity[_cells(own)]))[:needed]].view(np.int64))
             columns = [
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([_outline(s) for s in sets], pa.list_(pa.int64())),
                 pa.array(rare, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "outline", "rare"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "rare"])
 
-    schema = f"doc_id {dict(docs.dtypes)[id_col]}, n_shingles long, set_key binary, outline array<long>, rare array<long>"
+    schema = f"doc_id {dict(docs.dtypes)[id_col]}, n_shingles long, set_key binary, rare array<long>"
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(sign, schema)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``doc, shingles`` of the wanted documents."""
+    """``doc, shingles`` of the wanted documents, and of a few more."""
+    chosen = Bitmap(wanted.select(F.xxhash64("doc").alias("hash")), "hash")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(chosen.may_hold(batch.column(2).to_numpy())))
             found = [shingle_set(t.as_py(), words).view(np.int64) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc", "shingles"])
 
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(wanted, "doc", "left_semi")
+    texts = docs.select(F.col(id_col), F.col(text_col), F.xxhash64(id_col).alias("hash"))
     return texts.mapInArrow(read, f"doc {dict(docs.dtypes)[id_col]}, shingles array<long>").dropDuplicates(["doc"])
 
 
-def _blocks(firsts: DataFrame) -> DataFrame:
-    """``shingle, block, doc, own, sets``: each set's own and next block under each of its rare shingles."""
-    index = firsts.select("doc", F.posexplode("rare").alias("place", "shingle"), "n_shingles")
-    shared = index.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    left = F.log(F.col("n_shingles") - F.col("place")) / float(np.log(BLOCK_RATIO))
-    lists = stored(index.join(stored(shared, "shared-shingles"), "shingle").select("shingle", "doc", F.floor(left).alias("own")), "lists")
-    blocks = lists.select("shingle", "doc", "own", F.explode(F.array("own", F.col("own") + 1)).alias("block"))
+def _lists(signed: DataFrame) -> DataFrame:
+    """``shingle, doc, n_shingles, own``: where each set is listed and its own block there.
+
+    Shingles that only one set is listed under are left out, but for a few.
+    """
+    listed = signed.select(F.explode("rare").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets"))
+    shared = Bitmap(listed.where("sets > 1"), "shingle")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = batch.column(2)
+            shingles, sizes = rare.flatten().to_numpy(), np.diff(rare.offsets.to_numpy())
+            owners = np.repeat(np.arange(len(batch)), sizes)
+            places = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(shared.may_hold(shingles))
+            n = batch.column(1).to_numpy()[owners[kept]]
+            blocks = np.floor(np.log(n - places[kept]) / np.log(BLOCK_RATIO)).astype(np.int64)
+            columns = [pa.array(shingles[kept]), batch.column(0).take(pa.array(owners[kept])), pa.array(n), pa.array(blocks)]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "doc", "n_shingles", "own"])
+
+    kind = dict(signed.dtypes)["doc_id"]
+    return signed.select("doc_id", "n_shingles", "rare").mapInArrow(read, f"shingle long, doc {kind}, n_shingles long, own long")
+
+
+def _blocks(lists: DataFrame) -> DataFrame:
+    """``shingle, block, doc, n_shingles, own, sets, lead``: each set's own and next block in each list."""
+    blocks = lists.select("shingle", "doc", "n_shingles", "own", F.explode(F.array("own", F.col("own") + 1)).alias("block"))
     sizes = blocks.groupBy("shingle", "block").agg(F.count("*").alias("sets"), F.min("doc").alias("lead")).where("sets > 1")
     return stored(blocks.join(sizes, ["shingle", "block"]), "blocks")
 
 
-def _near_pairs(blocks: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: the pairs of sets in small blocks that don't differ too much by size and outline."""
+def _near_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: the pairs of sets that meet in as many small blocks as similar ones do."""
     small = blocks.where(F.col("sets") <= SMALL_BLOCK)
-    a, b = (small.select("shingle", "block", F.col("doc").alias(side), F.col("own").alias(f"own_{side}")) for side in "ab")
-    met = a.join(b, ["shingle", "block"]).where("a < b AND block = greatest(own_a, own_b)").select("a", "b").distinct()
-    for side in "ab":
-        met = met.join(firsts.select(F.col("doc").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("outline").alias(f"outline_{side}")), side)
-    differing = F.expr("aggregate(zip_with(outline_a, outline_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
-    # Sets of n shingles together of which d are in one of them only have (n - d) / 2 in common.
-    together = F.col("n_a") + F.col("n_b")
-    return met.where((100 + percent) * F.greatest(differing, F.abs(F.col("n_a") - F.col("n_b"))) <= (100 - percent) * together).select("a", "b")
+    a, b = (small.select("shingle", "block", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "own", "n_shingles")]) for side in "ab")
+    fewer, more = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
+    met = a.join(b, ["shingle", "block"]).where("doc_a < doc_b AND block = greatest(own_a, own_b)").where(100 * fewer >= percent * more)
+    times = met.groupBy(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), fewer.alias("fewer")).agg(F.count("*").alias("times"))
+    return times.where(f"times > fewer * {SHARED_PERCENT} div 100").select("a", "b")
 
 
 def _similar(shared, left, right, percent: int):
@@ -198,9 +217,9 @@ def similar_groups(
     rarity = shingle_rarity(docs, text_col, shingle_words)
     signed = stored(_signed(docs, rarity, id_col, text_col, shingle_words, percent), "signed-sets")
     same = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-    firsts = stored(same.groupBy("set_key", "n_shingles", "outline", "rare").agg(F.min("doc_id").alias("doc")), "distinct-sets")
-    blocks = _blocks(firsts)
-    pairs = stored(_near_pairs(blocks, firsts, percent), "near-pairs")
+    firsts = stored(same.groupBy("set_key").agg(F.min("doc_id").alias("doc")), "distinct-sets")
+    blocks = _blocks(stored(_lists(same).join(firsts.select("doc"), "doc", "left_semi"), "lists"))
+    pairs = stored(_near_pairs(blocks, percent), "near-pairs")
     met = blocks.where((F.col("sets") > SMALL_BLOCK) & (F.col("doc") != F.col("lead"))).select("lead", "doc").distinct()
     met = stored(met, "met-leads")
     wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).union(met.select("doc")).union(met.select("lead"))
@@ -218,4 +237,4 @@ def similar_groups(
     found = connected_components(links).select(F.col("node").alias("doc"), "component")
     reached = firsts.join(found, "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.drop("outline", "rare").join(stored(reached, "reached"), "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return signed.drop("rare").join(stored(reached, "reached"), "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))

@@ -1,4 +1,4 @@
-"""Words of many texts at once as 64-bit hashes, for any set of ASCII separators."""
+"""Words of many texts at once as 64-bit hashes, for any set of ASCII separators, and bitmaps of hashes."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopline.llm.words import mix
 
 CHUNK = 1 << 20
 GROUP_BYTES = 16 << 20
+BITMAP_BITS = 26
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BACK = pow(_STEP, -1, 1 << 64)
 _VALUES = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,3 +82,21 @@ class TermReader:
             hashes[at:after] = mix(np.add.reduceat(codes * _UP[: len(codes)], begin) * _DOWN[begin])
             at = after
         return hashes
+
+
+class Bitmap:
+    """Which of ``2 ** BITMAP_BITS`` cells hold a hash of a column; the size is the same for any table.
+
+    It lets through all hashes of the column and a few others; the more rows, the more others.
+    """
+
+    def __init__(self, rows: DataFrame, column: str) -> None:
+        cell = F.shiftrightunsigned(column, 64 - BITMAP_BITS)
+        bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({column}, {64 - BITMAP_BITS}) & 63))")
+        found = rows.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self._bits = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
+        self._bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        cells = hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+        return self._bits[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1) != 0
