@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopline.llm.terms import Bitmap
 from hopline.llm.words import SEPARATORS, mix, word_hashes
 from hopline.session import stored
 
@@ -29,6 +30,7 @@ PERCENT = 80
 SMALL_GROUP = 50
 BLOCK = 500
 GROUP_BYTES = 1 << 20
+LINE_SHIFT = 40
 
 
 def _words_of_lines(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
@@ -126,24 +128,29 @@ def _lines(docs: DataFrame, rarity: np.ndarray, id_col: str, text_col: str) -> D
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``at, words`` for the wanted lines ``at`` (document id and line number)."""
+    """``at, words`` for the wanted lines ``at`` (document id and line number), and for a few more.
+
+    Texts are not shuffled: each task picks the wanted lines by a bitmap of fixed size.
+    """
+    hashes = F.xxhash64("at.doc_id").bitwiseXOR(F.shiftleft(F.col("at.line").cast("long"), LINE_SHIFT))
+    chosen = Bitmap(wanted.select(hashes.alias("hash")), "hash")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in _groups(batch):
-                numbers, sets = [], []
-                for text, chosen in zip(group.column(1), group.column(2)):
-                    words, lines, _ = _words_of_lines(text.as_py())
-                    numbers.append(np.unique(chosen.as_py()))
-                    bounds = zip(np.searchsorted(lines, numbers[-1]), np.searchsorted(lines, numbers[-1], "right"))
+                owners, numbers, sets = [], [], []
+                for row, (text, doc) in enumerate(zip(group.column(1), group.column(2).to_numpy().view(np.uint64))):
+                    words, lines, n_lines = _words_of_lines(text.as_py())
+                    found = np.flatnonzero(chosen.may_hold(doc ^ np.arange(n_lines, dtype=np.uint64) << np.uint64(LINE_SHIFT)))
+                    bounds = zip(np.searchsorted(lines, found), np.searchsorted(lines, found, "right"))
                     sets.extend(np.unique(words[a:b]).view(np.int64) for a, b in bounds)
-                owners = np.repeat(np.arange(len(group)), [len(n) for n in numbers])
-                columns = [group.column(0).take(pa.array(owners)), pa.array(np.concatenate(numbers).astype(np.int32)), pa.array(sets, pa.list_(pa.int64()))]
+                    owners.append(np.full(len(found), row))
+                    numbers.append(found)
+                columns = [group.column(0).take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(numbers).astype(np.int32)), pa.array(sets, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words"])
 
-    by_doc = wanted.select("at.*").groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(by_doc, "doc_id")
-    found = texts.select("doc_id", "text", "lines").mapInArrow(read, f"doc_id {dict(docs.dtypes)[id_col]}, line int, words array<long>")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col), F.col(text_col), F.xxhash64(id_col).alias("hash"))
+    found = texts.mapInArrow(read, f"doc_id {dict(docs.dtypes)[id_col]}, line int, words array<long>")
     return found.select(F.struct("doc_id", "line").alias("at"), "words")
 
 
