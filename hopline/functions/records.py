@@ -15,11 +15,11 @@ def record_struct(fields: Sequence[str] = RECORD_FIELDS) -> Column:
     return F.struct(*[F.col(f) for f in fields])
 
 
-def record_fingerprint(fields: Sequence[str] = RECORD_FIELDS) -> Column:
+def record_fingerprint(fields: Sequence[str] = RECORD_FIELDS, times: Sequence[str] = ()) -> Column:
     """A 256-bit digest of a record's exact text, NULL fields included.
 
     Two records get the same digest exactly when every field is equal (NULL equal to NULL,
-    empty text distinct from NULL). Grouping and joining on the digest moves 64 characters
+    empty text distinct from NULL). ``times`` are timestamps, compared as moments in any time zone. Grouping and joining on the digest moves 64 characters
     per row through a shuffle instead of every field.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(f).cast("string").alias(f) for f in fields])), 256)
+    return F.sha2(F.to_json(F.struct(*[(F.unix_micros(f) if f in times else F.col(f)).cast("string").alias(f) for f in fields])), 256)

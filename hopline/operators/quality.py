@@ -12,12 +12,13 @@ A rule whose check evaluates to NULL passes: ``matches`` and ``between`` ignore
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopline.functions.conditions import any_of
 from hopline.functions.numbers import lenient_double, outside_range
 from hopline.presets import (
     LATITUDE_RANGE,
@@ -146,17 +147,6 @@ def missing_count(fields: Sequence[str] = REQUIRED_FIELDS) -> Column:
     return total
 
 
-def any_of(checks: Iterable[Column]) -> Column:
-    """True when one of the checks holds; false without checks."""
-    checks = list(checks)
-    if not checks:
-        return F.lit(False)
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return out
-
-
 def rules_from_table(rules_df: DataFrame) -> tuple[Rule, ...]:
     """The active rules of a rule table.
 

@@ -7,9 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopline.functions.conditions import any_of
 from hopline.functions.files import file_date
 from hopline.presets import FLOOR_DATE
 
+LISTED_DATES = 40
+
+
 def dated(df: DataFrame, name_col: str = "file_name", date_col: str = "snapshot_date") -> DataFrame:
     """Rows of dated files, with the file date as ``date_col``; rows of other files are dropped."""
     return df.withColumn(date_col, file_date(name_col)).where(F.col(date_col).isNotNull())
@@ -37,13 +41,15 @@ def file_dates(names: DataFrame, name_col: str = "file_name") -> list[date]:
 def read_dates(df: DataFrame, dates: list[date], name_col: str = "file_name", date_col: str = "snapshot_date") -> DataFrame:
     """Rows of the files of some dates only, with their file date.
 
-    The filter on the end of the name is pushed into the scan, so row groups of other files can be
-    skipped however many files there are.
+    A filter on the name is pushed into the scan: up to ``LISTED_DATES`` dates by the ends of the names, more
+    by their months. Its size therefore stays moderate for a history of any length.
     """
-    chosen = F.lit(False)
-    for day in dates:
-        chosen = chosen | F.col(name_col).endswith(f"_{day:%Y%m%d}.json")
-    return df.where(chosen).withColumn(date_col, file_date(name_col))
+    if len(dates) <= LISTED_DATES:
+        ends = [F.col(name_col).endswith(f"_{day:%Y%m%d}.json") for day in dates]
+    else:
+        ends = [F.col(name_col).contains(month) for month in sorted({f"_{day:%Y%m}" for day in dates})]
+    named = df.where(any_of(ends)).withColumn(date_col, file_date(name_col))
+    return named.where(F.col(date_col).isin(dates))
 
 
 def high_water_mark(df: DataFrame, date_col: str = "snapshot_date", floor: str = FLOOR_DATE) -> DataFrame:

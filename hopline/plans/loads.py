@@ -20,10 +20,11 @@ from hopline.operators.quality import is_error
 from hopline.operators.snapshots import dated, file_dates, newest_date, read_dates
 from hopline.plans import common
 from hopline.plans.sql_fragments import DATED_CTE, IS_ERROR, RECORD_COLUMNS
-from hopline.plans.stages import SILVER_PARTITIONS, Layout, bronze_stage, current_mark, gold_stage, quality_stage, silver_stage
+from hopline.plans.stages import SILVER_PARTITIONS, Layout, append_stage, bronze_stage, current_mark, gold_stage, quality_stage, silver_stage
 from hopline.presets import LANDED_SCHEMA, RECORD_FIELDS, SUMMARY_DIMENSIONS
 from hopline.sources.documents import read_day_documents
 from hopline.sinks.tables import read_landed, read_table, stored_schema, write_table
+from hopline.sinks.versions import VersionedTable
 
 LANDED_COLUMNS = LANDED_SCHEMA.fieldNames()
 
@@ -55,16 +56,17 @@ def silver_append_load(spark: SparkSession, root: str) -> DataFrame:
     """Day-by-day incremental loads appending to the record table, from an empty table.
 
     One load per snapshot date in ascending order; each reads that date's files only and appends them
-    if they are newer than the table's mark. The result is every load's rows, with each load's timestamp.
+    if they are newer than the table's mark. Every load is a version of the table, so none is ever seen in
+    part. The result is every load's rows, with each load's timestamp.
     """
-    layout = _layout(spark, "silver-append")
+    table = VersionedTable(spark, _layout(spark, "silver-append").silver)
     landed = common.load(spark, root)
     dates = sorted(file_dates(landed))
     for d in dates:
-        silver_stage(common.on(spark, root, d), layout.silver, mode="append")
+        append_stage(common.on(spark, root, d), table)
     if not dates:
         return landed.select(*LANDED_COLUMNS, "snapshot_date").withColumn("created_on", F.lit(None).cast("timestamp"))
-    return read_table(spark, layout.silver).select(*LANDED_COLUMNS, "snapshot_date", "created_on")
+    return table.read().select(*LANDED_COLUMNS, "snapshot_date", "created_on")
 
 
 def empty_input_guard(spark: SparkSession, root: str, start_after: str = "2024-09-20") -> DataFrame:

@@ -33,6 +33,7 @@ from hopline.operators import summary as S
 from hopline.operators.quality import PRESET_RULES, findings
 from hopline.presets import FLOOR_DATE, RECORD_FIELDS, RECORD_SCHEMA, SUMMARY_DIMENSIONS
 from hopline.sinks.tables import land_snapshot, read_landed, read_note, read_table, stored_schema, write_note, write_table
+from hopline.sinks.versions import VersionedTable
 from hopline.functions.files import base_name
 
 SILVER_PARTITIONS = ("country", "state")
@@ -102,6 +103,33 @@ def landed_from_bronze(spark: SparkSession, bronze_path: str, after=None) -> Dat
 
 # silver ---------------------------------------------------------------------------------------
 
+def _load(new: DataFrame, run_ts, partition_by) -> tuple[DataFrame, list[str]]:
+    """The rows with their load time and the columns to partition them by.
+
+    Text columns to partition by are copied for it (``country_partition``), as a partition value loses
+    the difference between empty and missing text.
+    """
+    load = new.withColumn("created_on", F.lit(run_ts or now_utc()).cast("timestamp"))
+    copies = {c: f"{c}_partition" for c in partition_by if dict(load.dtypes)[c] == "string"}
+    return load.withColumns({copy: F.col(c) for c, copy in copies.items()}), [copies.get(c, c) for c in partition_by]
+
+
+def append_stage(landed: DataFrame, table: VersionedTable, run_ts: datetime | str | None = None,
+                 date_col: str = "snapshot_date", partition_by=SILVER_PARTITIONS) -> int | None:
+    """Add the snapshots after the table's newest one to it, as its next version.
+
+    Returns the version, or None when nothing is new and nothing was written. A load that fails midway
+    adds nothing, so the next run starts from the same date.
+    """
+    stored = table.read()
+    mark = stored.agg(F.max(date_col)).first()[0] if stored else date.fromisoformat(FLOOR_DATE)
+    new = landed.where(F.col(date_col) > F.lit(mark))
+    if new.isEmpty():
+        return None
+    load, columns = _load(new, run_ts, partition_by)
+    return table.publish(load, append=True, partition_by=columns)
+
+
 def current_mark(spark: SparkSession, table_path: str, date_col: str = "snapshot_date", floor: str = FLOOR_DATE):
     """The newest loaded snapshot date of a table; ``floor`` when the table is missing or empty.
 
@@ -130,9 +158,6 @@ def silver_stage(
 
     Without a ``mark`` the load starts after the newest date in the table.
 
-    Text columns to partition by are copied for it (``country_partition``), as a partition value
-    loses the difference between empty and missing text.
-
     Returns the load as read back from the table, or None when nothing qualified and nothing was written.
     ``until`` bounds the load to snapshot dates on or before it (day-by-day runs).
     """
@@ -145,12 +170,9 @@ def silver_stage(
         new = new.where(F.col(date_col) <= F.lit(until).cast("date"))
     if new.isEmpty():
         return None
-    ts = run_ts or now_utc()
-    load = new.withColumn("created_on", F.lit(ts).cast("timestamp"))
-    copies = {c: f"{c}_partition" for c in partition_by if dict(load.dtypes)[c] == "string"}
-    load = load.withColumns({copy: F.col(c) for c, copy in copies.items()})
-    write_table(load, silver_path, partition_by=[copies.get(c, c) for c in partition_by], mode=mode)
-    stored = read_table(spark, silver_path).drop(*copies.values())
+    load, columns = _load(new, run_ts, partition_by)
+    write_table(load, silver_path, partition_by=columns, mode=mode)
+    stored = read_table(spark, silver_path).select(*landed.columns, "created_on")
     return stored if mode == "overwrite" or rerun else stored.where(F.col(date_col) > F.lit(mark))
 
 

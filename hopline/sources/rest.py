@@ -4,8 +4,10 @@ Each task requests its page with a timeout and retries responses that ask for it
 5xx) with exponential backoff. Every response it receives becomes a row with the columns of
 a fetch log (``request_id, url, page, per_page, requested_at, status_code, content_type,
 body``), so failed attempts are kept for the quarantine report rather than stored as data.
-A network failure that persists after the retries raises, which fails the task (and, once
-Spark's task retries are spent, the job) instead of silently losing a page.
+A page that still fails after the retries, by its status or the network, raises. This fails the task
+(and, once Spark's task retries are spent, the job) instead of silently losing a page. With
+``failures="report"`` a page that ends in an error status leaves its answers as rows instead;
+``hopline.operators.feed.failed_pages`` lists such pages.
 
 Task retries repeat requests; land the fetch once and read the landed copy afterwards.
 """
@@ -61,6 +63,9 @@ class RestJsonReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "3"))
         self.backoff = float(options.get("backoff", "1.0"))
+        self.failures = options.get("failures", "raise")
+        if self.failures not in ("raise", "report"):
+            raise ValueError(f"failures must be 'raise' or 'report', not {self.failures!r}")
 
     def partitions(self):
         return [
@@ -93,6 +98,8 @@ class RestJsonReader(DataSourceReader):
             request_id = (time.time_ns() // 1000) * 1000 + partition.index % 1000
             yield (request_id, partition.url, partition.page, partition.per_page, now, status, ctype, body)
             if status not in RETRY_STATUSES or attempt == self.retries:
+                if status >= 400 and self.failures == "raise":
+                    raise RuntimeError(f"{partition.url} answered with status {status}")
                 return
             time.sleep(delay)
             delay *= 2
@@ -113,7 +120,7 @@ class RestJsonSource(DataSource):
 
 
 def read_pages(spark: SparkSession, urls: list[str], timeout: float = 30.0, retries: int = 3,
-               backoff: float = 1.0) -> DataFrame:
+               backoff: float = 1.0, failures: str = "raise") -> DataFrame:
     """The responses of a paged fetch, one Spark partition per URL."""
     spark.dataSource.register(RestJsonSource)
     return (
@@ -122,6 +129,7 @@ def read_pages(spark: SparkSession, urls: list[str], timeout: float = 30.0, retr
         .option("timeout", str(timeout))
         .option("retries", str(retries))
         .option("backoff", str(backoff))
+        .option("failures", failures)
         .load()
     )
 
