@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopline.llm.encoding import encoder
+from hopline.llm.storage import open_store
 from hopline.session import stored
 
 BLOCK = 1 << 16
@@ -43,7 +43,7 @@ class TokenWriter:
     """Writes one file, a block at a time."""
 
     def __init__(self, path: str, bits: int) -> None:
-        fs, at = FileSystem.from_uri(path)
+        fs, at = open_store(path)
         fs.create_dir(at.rpartition("/")[0], recursive=True)
         self._out, self._bits = fs.open_output_stream(at), bits
         self._rest, self._waiting, self.tokens = [], 0, 0
@@ -84,7 +84,7 @@ class TokenReader:
     """Random access to the tokens and documents of one file."""
 
     def __init__(self, path: str) -> None:
-        fs, at = FileSystem.from_uri(path)
+        fs, at = open_store(path)
         self._file = fs.open_input_file(at)
         size = self._file.size()
         trailer = self._file.read_at(_TRAILER.size, size - _TRAILER.size)
@@ -125,6 +125,7 @@ def write_tokens(
     ``end_id``. Documents without an id come first. An empty table writes no file. A task that
     runs again writes a new file, and only files of completed tasks are listed.
     """
+    open_store(folder)
     doc_type = dict(docs.dtypes)[id_col]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
