@@ -116,18 +116,17 @@ def _load(new: DataFrame, run_ts, partition_by) -> tuple[DataFrame, list[str]]:
 
 def append_stage(landed: DataFrame, table: VersionedTable, run_ts: datetime | str | None = None,
                  date_col: str = "snapshot_date", partition_by=SILVER_PARTITIONS) -> int | None:
-    """Add the snapshots after the table's newest one to it, as its next version.
+    """Add the snapshots after the table's newest one, which each version notes, as its next version.
 
     Returns the version, or None when nothing is new and nothing was written. A load that fails midway
     adds nothing, so the next run starts from the same date.
     """
-    stored = table.read()
-    mark = stored.agg(F.max(date_col)).first()[0] if stored else date.fromisoformat(FLOOR_DATE)
-    new = landed.where(F.col(date_col) > F.lit(mark))
-    if new.isEmpty():
+    new = landed.where(F.col(date_col) > F.lit(table.note() or FLOOR_DATE).cast("date"))
+    newest = new.agg(F.max(date_col)).first()[0]
+    if newest is None:
         return None
     load, columns = _load(new, run_ts, partition_by)
-    return table.publish(load, append=True, partition_by=columns)
+    return table.publish(load, append=True, partition_by=columns, note=newest.isoformat())
 
 
 def current_mark(spark: SparkSession, table_path: str, date_col: str = "snapshot_date", floor: str = FLOOR_DATE):

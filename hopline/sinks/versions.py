@@ -58,11 +58,17 @@ class VersionedTable:
             raise RuntimeError(f"another writer has published version {version} of {self.path}")
         return version
 
-    def publish(self, rows: DataFrame, append: bool = False, partition_by: Sequence[str] = ()) -> int:
+    def note(self) -> str | None:
+        """What the newest version was published with as its ``note``."""
+        content = self._content(None)
+        return content.get("note") if content else None
+
+    def publish(self, rows: DataFrame, append: bool = False, partition_by: Sequence[str] = (), note: str | None = None) -> int:
         """Write the rows and make them, or with ``append`` them and all rows before, the next version.
 
         Columns that the rows lack are NULL in them and new ones NULL in older rows; a column whose type
-        changes is rejected before anything is written.
+        changes is rejected before anything is written. A ``note``, such as how far a load has come, is kept
+        with the version and can be read without its data.
         """
         before = self._content(None)
         if before:
@@ -73,7 +79,7 @@ class VersionedTable:
         written = rows.hint("rebalance", *partition_by) if partition_by else rows
         written.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         folders = [*(before["folders"] if before and append else []), folder]
-        return self._commit({"folders": folders, "schema": rows.schema.jsonValue()})
+        return self._commit({"folders": folders, "schema": rows.schema.jsonValue(), "note": note})
 
     def restore(self, version: int) -> int:
         """Make an earlier version's content the current one again, as a new version without new data."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopline.plans import versions as V
+from hopline.plans.stages import append_stage
 from hopline.sinks.tables import SchemaChangeError
 from hopline.sinks.versions import VersionedTable
 from tests.conftest import assert_same, duck
@@ -58,3 +59,12 @@ def test_a_failed_write_leaves_the_last_version(spark, table, monkeypatch):
 def test_versions_grow_with_the_landings(spark, request, scale):
     root = request.getfixturevalue(scale)
     assert_same(V.record_table_versions(spark, root), duck(root, V.RECORD_TABLE_VERSIONS_SQL))
+
+
+def test_loads_add_only_newer_dates(spark, table):
+    rows = spark.createDataFrame([("a", "", "2024-09-01"), (None, None, "2024-09-02")], "id string, country string, day string")
+    rows = rows.select("id", "country", F.col("country").alias("state"), F.col("day").cast("date").alias("snapshot_date"))
+    assert append_stage(rows.where("id = 'a'"), table, "2024-09-03") == 1
+    assert append_stage(rows, table, "2024-09-04") == 2 and append_stage(rows, table) is None
+    assert {tuple(r) for r in table.read().select(rows.columns).collect()} == {tuple(r) for r in rows.collect()}
+    assert table.note() == "2024-09-02" and table.read().select("created_on").distinct().count() == 2
