@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hopline.functions.conditions import any_of
@@ -147,6 +147,11 @@ def missing_count(fields: Sequence[str] = REQUIRED_FIELDS) -> Column:
     return total
 
 
+def rule_from_row(row: Row) -> Rule:
+    """The rule that a row of a rule table describes."""
+    return Rule(row["field"], row["check_kind"], row["severity"], row["position"], row["pattern"], row["min_value"], row["max_value"])
+
+
 def rules_from_table(rules_df: DataFrame) -> tuple[Rule, ...]:
     """The active rules of a rule table.
 
@@ -161,15 +166,4 @@ def rules_from_table(rules_df: DataFrame) -> tuple[Rule, ...]:
         .orderBy("position", "rule_id")
         .collect()
     )
-    return tuple(
-        Rule(
-            field=r["field"],
-            kind=r["check_kind"],
-            severity=r["severity"],
-            position=r["position"],
-            pattern=r["pattern"],
-            low=r["min_value"],
-            high=r["max_value"],
-        )
-        for r in rows
-    )
+    return tuple(map(rule_from_row, rows))

@@ -67,6 +67,10 @@ class Layout:
     def standardized(self) -> str:
         return f"{self.root}/standardized"
 
+    @property
+    def repaired(self) -> str:
+        return f"{self.root}/repaired"
+
     @property
     def findings(self) -> str:
         return f"{self.root}/findings"
