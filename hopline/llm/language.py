@@ -47,12 +47,17 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_profiles(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE
+    labelled: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    sample: int = SAMPLE,
+    grams_each: int = 4 * PROFILE,
 ) -> pd.DataFrame:
     """The ``PROFILE`` most frequent n-grams of each language: ``lang``, ``gram`` and ``rank``.
 
-    Learns from about ``sample`` documents of each language, chosen by a hash of their ids; rows
-    without a text or language teach nothing.
+    Learns from about ``sample`` documents of each language, chosen by a hash of their ids, and from the
+    ``grams_each`` most frequent n-grams of each of these; rows without a text or language teach nothing.
     """
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
@@ -63,7 +68,7 @@ def learn_profiles(
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1)):
                 grams, counts = gram_counts(text.as_py())
-                top = np.argsort(-counts, kind="stable")[: 4 * PROFILE]
+                top = np.argsort(-counts, kind="stable")[:grams_each]
                 langs = pa.array([lang.as_py()] * len(top), pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [langs, pa.array(grams[top].astype(np.int64)), pa.array(counts[top].astype(np.int64))], ["lang", "gram", "n"]
