@@ -124,6 +124,11 @@ def normalized_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+_FOLDED = ", ".join(rf"nullif(lower(regexp_replace(nfc_normalize({d}), '^\s+|\s+$', '', 'g')), '') AS {d}" for d in SUMMARY_DIMENSIONS)
+NORMALIZED_DIMENSION_COUNTS_SQL = f"""{_GOLD_CTES}
+SELECT brewery_type, country, state, count(*)::BIGINT AS quantity FROM (SELECT {_FOLDED} FROM counted) GROUP BY ALL"""
+
+
 def distinct_brewery_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per group of the newest snapshot (no exclusion): rows and distinct non-NULL ids."""
     rows = common.newest(spark, root)

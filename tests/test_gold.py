@@ -12,6 +12,7 @@ CASES = [
     (gold.summary_by_day, gold.GOLD_SUMMARY_BY_DAY_SQL),
     (gold.summary_with_warnings, gold.GOLD_WITH_WARNING_COUNTS_SQL),
     (gold.rollup_by_country, gold.GOLD_ROLLUP_COUNTRY_SQL),
+    (gold.normalized_counts, gold.NORMALIZED_DIMENSION_COUNTS_SQL),
     (gold.distinct_brewery_counts, gold.DISTINCT_BREWERY_COUNTS_SQL),
     (gold.type_mix_by_state, gold.TYPE_MIX_BY_STATE_SQL),
     (gold.top_states_by_country, gold.TOP_STATES_BY_COUNTRY_SQL),

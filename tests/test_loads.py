@@ -14,6 +14,7 @@ from hopline.sinks.tables import SchemaChangeError, read_table, write_table
 from tests.conftest import assert_same, duck
 
 CASES = [
+    (L.bronze_ingest, FE.BRONZE_INGEST_SQL),
     (L.partitioned_overwrite, L.PARTITIONED_OVERWRITE_SQL),
     (L.empty_input_guard, L.EMPTY_INPUT_GUARD_SQL),
     (L.relayout_bronze_history, L.RELAYOUT_BRONZE_HISTORY_SQL),
@@ -31,7 +32,7 @@ def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck(sf001, sql))
 
 
-@pytest.mark.parametrize("query,sql", CASES[:5], ids=IDS[:5])
+@pytest.mark.parametrize("query,sql", CASES[:6], ids=IDS[:6])
 def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
     assert_same(query(spark, odd), duck(odd, sql))
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopline.plans import quality as Q
+from hopline.presets import RECORD_FIELDS
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -47,6 +48,25 @@ def test_rule_table_with_default_rules_equals_preset(spark, sf001):
     assert sorted(from_table.collect()) == sorted(preset.collect())
 
 
+def test_rule_table_with_changed_rules(spark, tmp_path):
+    # Made-up records and rules: another order and severity, an inactive rule, a pattern without anchors, no upper bound.
+    names = ["id", "city", "phone", "latitude"]
+    rows = [("a", None, "12", "5"), (None, "x", "ab", "-5"), ("b", "x", "a1", "NaN"), ("c", "x", None, "none"), ("d", None, "x", "99")]
+    others = [f"CAST(NULL AS STRING) AS {f}" for f in RECORD_FIELDS if f not in names]
+    records = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    records.selectExpr("'breweries_20240901.json' AS file_name", "*", *others).write.parquet(f"{tmp_path}/brewery_records.parquet")
+    rules = [
+        (1, 3, "city", "not_null", None, None, None, "warning", True),
+        (2, 1, "phone", "matches", "[0-9]", None, None, "error", True),
+        (3, 2, "latitude", "between", None, 0.0, None, "warning", True),
+        (4, 4, "id", "not_null", None, None, None, "error", False),
+    ]
+    schema = "rule_id int, position int, field string, check_kind string, pattern string, min_value double, max_value double, severity string, active boolean"
+    spark.createDataFrame(rules, schema).write.parquet(f"{tmp_path}/quality_rules.parquet")
+    found = {tuple(r) for r in Q.rule_table_validation(spark, str(tmp_path)).collect()}
+    assert found == {("city", "warning", 1), ("phone, latitude", "error", 1), ("latitude", "warning", 1), ("phone, city", "error", 1)}
+
+
 def test_severity_counts_add_up(spark, sf001):
     total = sum(r["rows"] for r in Q.severity_counts(spark, sf001).collect())
     trend = Q.daily_quality_trend(spark, sf001).collect()
