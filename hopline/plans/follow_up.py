@@ -84,6 +84,8 @@ def restated_summaries(spark: SparkSession, root: str) -> DataFrame:
     files = load.groupBy("file_name", "snapshot_date").agg(utc_day.alias("landed_on")).select(
         "file_name", "snapshot_date", (F.col("landed_on") <= F.col("snapshot_date")).alias("on_time")
     )
+    # Stored, the few files are known to be small before the join, so the records stay where they are.
+    files = session.stored(files, "file-arrivals")
     late = files.where(~F.col("on_time")).select("snapshot_date").distinct()
     rows = load.join(files.join(late, "snapshot_date", "left_semi").select("file_name", "on_time"), "file_name")
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hopline.plans.follow_up import restated_summaries
 from hopline.presets import LANDED_SCHEMA
 from hopline.streaming import ingest as IN
 
@@ -43,3 +44,9 @@ def test_daily_counts_keep_few_partitions_of_state(spark, settings, tmp_path):
     assert [tuple(r) for r in IN.read_daily_counts(spark, f"{tmp_path}/daily").collect()] == [(date(2024, 9, 1), 5)]
     assert len([p for p in Path(tmp_path, "checkpoint/state/0").iterdir() if p.name.isdigit()]) == IN.DAILY_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+
+
+def test_restated_summaries_leave_records_in_place(spark, settings, tmp_path):
+    settings("spark.sql.autoBroadcastJoinThreshold", "20000")
+    _landed(spark, 50_000, id="uuid()", name="uuid()", landed_at="timestamp'2024-09-03 05:00:00'").write.parquet(f"{tmp_path}/brewery_records.parquet")
+    assert "SortMergeJoin [file_name" not in _plan(restated_summaries(spark, str(tmp_path)))
