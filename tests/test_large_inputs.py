@@ -1,11 +1,12 @@
 """How steps move and hold records, which decides whether they work on large inputs."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hopline.operators import state as ST
 from hopline.plans.follow_up import restated_summaries
 from hopline.presets import LANDED_SCHEMA
 from hopline.streaming import ingest as IN
@@ -50,3 +51,18 @@ def test_restated_summaries_leave_records_in_place(spark, settings, tmp_path):
     settings("spark.sql.autoBroadcastJoinThreshold", "20000")
     _landed(spark, 50_000, id="uuid()", name="uuid()", landed_at="timestamp'2024-09-03 05:00:00'").write.parquet(f"{tmp_path}/brewery_records.parquet")
     assert "SortMergeJoin [file_name" not in _plan(restated_summaries(spark, str(tmp_path)))
+
+
+def test_merge_ranks_by_date_then_landing_then_file_then_content(spark):
+    early, late = datetime(2024, 9, 1, 5), datetime(2024, 9, 1, 6)
+    columns = "id string, snapshot_date date, landed_at timestamp, file_name string, name string"
+    rows = [
+        ("a", date(2024, 9, 1), late, "x", "older date"), ("a", date(2024, 9, 2), early, "x", "newer date"),
+        ("b", date(2024, 9, 1), None, "x", "no landing"), ("b", date(2024, 9, 1), early, "a", "landed"),
+        ("c", date(2024, 9, 1), early, "f", "shorter"), ("c", date(2024, 9, 1), early, "f_2", "longer"),
+        ("d", date(2024, 9, 1), early, "f", "two"), ("d", date(2024, 9, 1), early, "f", "one"),
+        ("e", date(2024, 9, 1), early, "z", "ascii"), ("e", date(2024, 9, 1), early, "é", "accent"),
+        (None, date(2024, 9, 1), early, "f", "no id"),
+    ]
+    best = ST.best_records(spark.createDataFrame(rows, columns), fields=("id", "name"))
+    assert {r["id"]: r["name"] for r in best.collect()} == {"a": "newer date", "b": "landed", "c": "longer", "d": "one", "e": "accent"}
