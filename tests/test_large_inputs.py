@@ -53,6 +53,11 @@ def test_restated_summaries_leave_records_in_place(spark, settings, tmp_path):
     assert "SortMergeJoin [file_name" not in _plan(restated_summaries(spark, str(tmp_path)))
 
 
+def test_merge_moves_records_once(spark):
+    rows = _landed(spark, 3, id="i").withColumn("snapshot_date", F.lit(date(2024, 9, 1)))
+    assert _plan(ST.merge(ST.best_records(rows), rows)).count("Exchange hashpartitioning") == 2
+
+
 def test_merge_ranks_by_date_then_landing_then_file_then_content(spark):
     early, late = datetime(2024, 9, 1, 5), datetime(2024, 9, 1, 6)
     columns = "id string, snapshot_date date, landed_at timestamp, file_name string, name string"
