@@ -43,7 +43,9 @@ def standardize(load: DataFrame) -> DataFrame:
         spelled = clean.where(F.col(place).isNotNull()).groupBy(place).agg(F.sum("n").alias("n"))
         usual = spelled.groupBy(F.lower(place).alias("key")).agg(F.min(F.struct(-F.col("n"), place))[place].alias("usual"))
         out = out.join(usual, F.lower(place) == F.col("key"), "left").withColumn(place, F.col("usual")).drop("key", "usual")
-    return out.select(F.explode("dates").alias("snapshot_date"), *RECORD_FIELDS).distinct()
+    # Records that are now equal are merged with their dates side by side: one row each, not one per date.
+    merged = out.groupBy(*RECORD_FIELDS).agg(F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"))
+    return merged.select(F.explode("dates").alias("snapshot_date"), *RECORD_FIELDS)
 
 
 def standardized_records(spark: SparkSession, root: str) -> DataFrame:

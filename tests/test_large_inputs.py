@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hopline.operators import state as ST
 from hopline.plans.follow_up import restated_summaries
-from hopline.presets import LANDED_SCHEMA
+from hopline.plans.standard import standardize
+from hopline.presets import LANDED_SCHEMA, RECORD_FIELDS
 from hopline.streaming import ingest as IN
 
 
@@ -71,3 +72,10 @@ def test_merge_ranks_by_date_then_landing_then_file_then_content(spark):
     ]
     best = ST.best_records(spark.createDataFrame(rows, columns), fields=("id", "name"))
     assert {r["id"]: r["name"] for r in best.collect()} == {"a": "newer date", "b": "landed", "c": "longer", "d": "one", "e": "accent"}
+
+
+def test_standardizing_compares_records_not_their_dates(spark):
+    load = _landed(spark, 4, id="i % 2", name="'x'").crossJoin(spark.createDataFrame([(date(2024, 9, d),) for d in (1, 2)], "snapshot_date date"))
+    result = standardize(load)
+    assert "hashpartitioning(snapshot_date" not in _plan(result)
+    assert result.count() == 4 and result.columns == ["snapshot_date", *RECORD_FIELDS]
