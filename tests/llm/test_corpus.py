@@ -209,6 +209,22 @@ def test_lines_that_repeat_earlier_ones_go(spark, nothing, monkeypatch):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_unlike_lines_with_common_words_are_not_compared(spark, monkeypatch):
+    # The rows and columns of a square of words: each word is in two lines, but no two lines share two words.
+    square = np.arange(400).astype(str).reshape(20, 20)
+    rows = [(doc, " ".join(words)) for doc, words in enumerate([*square, *square.T])]
+    stored, counts = line_dedup.stored, {}
+
+    def counted(df, label):
+        table = stored(df, label)
+        counts[label] = table.count()
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    assert line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert counts["lines"] == 40 and counts["line-index"] == 0
+
+
 def test_archive_records_point_to_their_response(spark, tmp_path):
     page = "<title>A &amp; B</title><script>x<p></script><p>One <b>two</b><br>three<!-- no -->"
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None)], "page_id long, url string, html string")
