@@ -144,3 +144,11 @@ def test_similar_sets_match_all_pairs(docs, nothing, rows, monkeypatch):
     monkeypatch.setattr(set_join, "DIFFERENCES_AT_ONCE", 100)
     assert {tuple(r) for r in set_join.similar_groups(docs).collect()} == want
     assert set_join.similar_groups(nothing).count() == 0
+
+
+def test_sets_that_share_a_passage_only_are_not_compared(spark):
+    # Made-up texts: every tenth one has the same passage, a third of the text.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in [*range(i % 10 * 100, i % 10 * 100 + 100), *rng.integers(1000, 10**6, 200)]) for i in range(120)]
+    blocks = set_join._blocks(spark.createDataFrame(list(enumerate(texts)), "doc long, text string"), 5, 80).cache()
+    assert set_join._near_pairs(blocks, 80).count() == 0 and set_join._led(blocks).count() == 0
