@@ -51,8 +51,8 @@ def nearest(places: DataFrame, count: int = 5) -> DataFrame:
     Columns: the place, ``rank``, the ``neighbour_`` place and ``distance_m``. Equal distances are ordered by
     the neighbour's id and coordinates. The search is exact: a place looks for neighbours in the smallest cube
     around it that holds enough other ids, and then in all cubes of twice that width next to it, which
-    contain everything at most as far away. Cubes lie in space, so the date line and the poles are
-    ordinary places. Of many ids at one point only the first ``count + 1`` can be neighbours, so such a
+    contain everything at most as far away. What is further away than the smallest cube is wide is left out
+    before pairs are ordered. Cubes lie in space, so the date line and the poles are ordinary places. Of many ids at one point only the first ``count + 1`` can be neighbours, so such a
     point costs each place near it a fixed number of pairs.
     """
     places = stored(places.select("id", *AXES).distinct(), "places")
@@ -60,23 +60,28 @@ def nearest(places: DataFrame, count: int = 5) -> DataFrame:
     offered = places.withColumn("nth", F.row_number().over(at_point)).where(F.col("nth") <= count + 1).drop("nth")
     offered = stored(offered, "offered-places")
 
-    levels = F.explode(F.sequence(F.lit(0), F.lit(FINEST))).alias("level")
-    cells = offered.select("*", levels).select("id", "level", *_cell(F.col("level")))
-    ids = cells.distinct().groupBy("level", "x", "y", "z").count().where(F.col("count") > count)
-    own = places.select("*", levels).select("*", *_cell(F.col("level")))
-    chosen = own.join(ids, ["level", "x", "y", "z"], "left").groupBy("id", *AXES).agg(
-        F.greatest(F.max(F.when(F.col("count").isNotNull(), F.col("level"))) - 1, F.lit(0)).alias("level")
-    )
+    levels, cell = F.explode(F.sequence(F.lit(0), F.lit(FINEST))).alias("level"), ["level", "x", "y", "z"]
+    # Each id sets one of 64 bits, so a cube never seems to hold more ids than it does. Too few only widen the search.
+    bit = F.expr("shiftleft(1L, int(xxhash64(id) & 63))").alias("bit")
+    held = offered.select(*AXES, bit, levels).select("level", *_cell(F.col("level")), "bit").groupBy(*cell).agg(F.bit_or("bit").alias("bits"))
+    enough = held.where(F.bit_count("bits") > count).select(*cell, F.lit(True).alias("enough"))
+    points = offered.select(*AXES).distinct().select("*", levels).select("*", *_cell(F.col("level")))
+    smallest = F.coalesce(F.max(F.when(F.col("enough"), F.col("level"))), F.lit(0)).alias("smallest")
+    chosen = places.join(points.join(enough, cell, "left").groupBy(*AXES).agg(smallest), list(AXES))
+    chosen = chosen.select("id", *AXES, "smallest", F.greatest(F.col("smallest") - 1, F.lit(0)).alias("level"))
     step = F.array(*map(F.lit, (-1, 0, 1)))
-    around = chosen.select("id", *AXES, "level", *_cell(F.col("level")))
+    around = chosen.select("*", *_cell(F.col("level")))
     for axis in "xyz":
         around = around.withColumn("step", F.explode(step)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
 
     others = offered.select("*", levels).select("level", *_cell(F.col("level")), *[F.col(c).alias(f"neighbour_{c}") for c in ("id", *AXES)])
-    pairs = around.join(others, ["level", "x", "y", "z"]).where("id != neighbour_id").select(
-        "id", *AXES, "neighbour_id", "neighbour_longitude", "neighbour_latitude",
+    # The diagonal of the smallest cube as an arc, with a metre for rounding; the whole globe is in the cube of level 0.
+    half_diagonal = F.sqrt(F.lit(3.0)) / F.pow(F.lit(2.0), F.col("smallest"))
+    widest = 2 * EARTH_RADIUS_M * F.asin(F.least(half_diagonal, F.lit(1.0))) + 1
+    pairs = around.join(others, cell).where("id != neighbour_id").select(
+        "id", *AXES, "neighbour_id", "neighbour_longitude", "neighbour_latitude", widest.alias("widest"),
         distance_m(*map(F.col, (*AXES, "neighbour_longitude", "neighbour_latitude"))).alias("distance_m"),
-    )
+    ).where("distance_m <= widest").drop("widest")
     order = Window.partitionBy("id", *AXES).orderBy("distance_m", "neighbour_id", "neighbour_longitude", "neighbour_latitude")
     ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("id", *AXES, "rank", "neighbour_id", "neighbour_longitude", "neighbour_latitude", "distance_m")

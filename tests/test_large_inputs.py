@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopline.operators import state as ST
+from hopline.operators.geography import nearest
 from hopline.plans.follow_up import restated_summaries
 from hopline.plans.standard import standardize
 from hopline.presets import LANDED_SCHEMA, RECORD_FIELDS
@@ -54,6 +55,11 @@ def test_restated_summaries_leave_records_in_place(spark, settings, tmp_path):
     assert "SortMergeJoin [file_name" not in _plan(restated_summaries(spark, str(tmp_path)))
 
 
+def test_nearest_places_leave_far_pairs_out_before_ordering(spark):
+    places = spark.range(50).selectExpr("string(id) AS id", "double(id) AS longitude", "double(id) AS latitude")
+    assert any("Join" in line and "<=" in line for line in _plan(nearest(places)).splitlines())
+
+
 def test_merge_moves_records_once(spark):
     rows = _landed(spark, 3, id="i").withColumn("snapshot_date", F.lit(date(2024, 9, 1)))
     assert _plan(ST.merge(ST.best_records(rows), rows)).count("Exchange hashpartitioning") == 2
