@@ -7,6 +7,7 @@ NULL id matches nothing unless ``null_safe`` is set.
 Scale notes: one id (a chain) may hold a large share of all rows. The error ids are a distinct
 projection, combined map-side. Adaptive execution broadcasts them only when their measured size is
 under the broadcast threshold; beyond it the join is shuffled and a hot id's partition is split.
+Where whole records are moved, ``exclude`` also spreads each id's records over several groups.
 The counts are combined map-side, so what they shuffle grows with the groups, not the records.
 """
 
@@ -37,12 +38,21 @@ def error_keys_from_findings(findings: DataFrame, key: str = "id", levels=("erro
     return findings.where(F.col("status").isin(*levels)).select(key).distinct()
 
 
-def exclude(df: DataFrame, bad: DataFrame, key: str = "id", null_safe: bool = False) -> DataFrame:
+def exclude(df: DataFrame, bad: DataFrame, key: str = "id", null_safe: bool = False, spread: int = 1) -> DataFrame:
     """Records whose key is not among the ``bad`` keys.
 
     With ``null_safe`` a NULL key equals a NULL bad key, so NULL-key records are dropped when a
-    NULL key is bad; otherwise NULL never matches and such records stay.
+    NULL key is bad; otherwise NULL never matches and such records stay. With ``spread`` above 1 the records
+    of a key, and those without one, are moved in that many groups by their content, and each bad key once
+    per group. That keeps tasks small where one key has very many wide records.
     """
+    if spread > 1:
+        group = F.pmod(F.xxhash64(*df.columns), F.lit(spread)).cast("int")
+        groups = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+        right = bad.select(F.col(key).alias("__bad_key")).distinct().select("__bad_key", groups.alias("__bad_group"))
+        grouped = df.withColumn("__group", group)
+        same = grouped[key].eqNullSafe(right["__bad_key"]) if null_safe else grouped[key] == right["__bad_key"]
+        return grouped.join(right, same & (grouped["__group"] == right["__bad_group"]), "left_anti").drop("__group")
     if null_safe:
         right = bad.select(F.col(key).alias("__bad_key")).distinct()
         return df.join(right, df[key].eqNullSafe(right["__bad_key"]), "left_anti")

@@ -25,6 +25,8 @@ from hopline.plans.sql_fragments import (
 )
 from hopline.presets import LANDED_SCHEMA, SUMMARY_DIMENSIONS
 
+EXCLUSION_GROUPS = 8  # for the records of one id
+
 _GOLD_CTES = f"WITH {DATED_CTE}, {NEWEST_CTE}, {ERROR_IDS_CTE}, {COUNTED_CTE}"
 
 
@@ -217,7 +219,7 @@ WHERE newest_rows > 0 AND newest_errors = 0 AND last_error_date IS NOT NULL"""
 def exclude_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every load row whose id is not the id of any error row; NULL ids kept."""
     load = common.load(spark, root)
-    kept = S.exclude(load, S.error_keys(load))
+    kept = S.exclude(load, S.error_keys(load), spread=EXCLUSION_GROUPS)
     return kept.select(*LANDED_SCHEMA.fieldNames())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopline.operators import state as ST
 from hopline.operators.geography import nearest
+from hopline.operators.summary import exclude
 from hopline.plans.follow_up import restated_summaries
 from hopline.plans.standard import standardize
 from hopline.presets import LANDED_SCHEMA, RECORD_FIELDS
@@ -60,6 +61,18 @@ def test_nearest_places_leave_far_pairs_out_before_ordering(spark):
     assert any("Join" in line and "<=" in line for line in _plan(nearest(places)).splitlines())
 
 
+def test_excluding_ids_spreads_the_records_of_one(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "16")
+    rows = _landed(spark, 3000, id="CASE WHEN i % 2 = 0 THEN 'chain' WHEN i % 3 > 0 THEN string(i) END", name="i")
+    bad = spark.createDataFrame([("1",), (None,)], "id string")
+    for null_safe, count in ((False, 2999), (True, 2499)):
+        kept = exclude(rows, bad, null_safe=null_safe, spread=8)
+        assert kept.count() == count and kept.columns == rows.columns
+        assert kept.where("id = 'chain'").select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_merge_moves_records_once(spark):
     rows = _landed(spark, 3, id="i").withColumn("snapshot_date", F.lit(date(2024, 9, 1)))
     assert _plan(ST.merge(ST.best_records(rows), rows)).count("Exchange hashpartitioning") == 2
